@@ -94,17 +94,19 @@ def add_radius_bounds(df: DataFrame, value: str = RATIO, upper_err: str = RATIO_
                            upper_out: radius_bound(value, upper_err)})
 
 
-def cleaned_rows(settled: DataFrame, columns: Sequence[str], key: str = KEY, label: str = LABEL) -> DataFrame:
+def cleaned_rows(settled: DataFrame, columns: Sequence[str], key: str = KEY, label: str = LABEL,
+                 carry: Sequence[str] = ()) -> DataFrame:
     """The row-wise part of cleaning, for a fixed column list.
 
     ``columns`` are the kept measurement columns in table order.  Output:
     key, those columns with numeric NULL and NaN as 0, the label, then the
-    lower and upper radius-ratio bounds computed after the fill.  Being a
-    projection, it works the same on batches and on streams.
+    lower and upper radius-ratio bounds computed after the fill.  ``carry``
+    columns are kept unchanged right after the key.  Being a projection, it
+    works the same on batches and on streams.
     """
     types = {f.name: f.dataType for f in settled.schema.fields}
     filled = [zero_if_missing(c, types[c]) if is_numeric_type(types[c]) else F.col(c) for c in columns]
-    projected = settled.select(F.col(key), *filled, F.col(label))
+    projected = settled.select(F.col(key), *[F.col(c) for c in carry], *filled, F.col(label))
     return add_radius_bounds(projected)
 
 

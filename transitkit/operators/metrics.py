@@ -176,10 +176,11 @@ def roc_auc(df: DataFrame, score: str = "raw_margin", by: Sequence[str] = (), la
     threshold, with no binning.  NULL when a group lacks either label; 0.5
     when every row scores the same.  Rows without a label are ignored.
     """
-    df, by = _with_group(df, by)
-    pairs = (labelled(df, label).groupBy(*by, score)
+    grouped, keys = _with_group(df, by)
+    pairs = (labelled(grouped, label).groupBy(*keys, score)
              .agg(F.sum(_pos(label)).alias("pos"), F.sum(_neg(label)).alias("neg")))
-    return _without_group(_auc_from_counts(pairs, by, score))
+    result = _auc_from_counts(pairs, keys, score)
+    return result if by else _without_group(result)
 
 
 def approx_roc_auc(df: DataFrame, score: str = "raw_margin", by: Sequence[str] = (), label: str = "label",

@@ -63,10 +63,13 @@ def fit_lasso(train: DataFrame, reg_param: float, tol: float = TOL, max_iter: in
     return lasso(reg_param, tol, max_iter).fit(train)
 
 
-def fit_path(train: DataFrame, grid: Sequence[float], parallelism: int = 4, tol: float = TOL,
+def fit_path(train: DataFrame, grid: Sequence[float], parallelism: int | None = None, tol: float = TOL,
              max_iter: int = MAX_ITER) -> list[LogisticRegressionModel]:
-    """One fit per penalty, several running at once.  Each fit is a
-    distributed Spark job; the thread pool only overlaps them."""
+    """One fit per penalty, by default all running at once.  Each fit is a
+    sequence of distributed Spark jobs (one gradient aggregate per step); the
+    thread pool only overlaps them, so the per-job scheduling latency of one
+    fit hides behind the others."""
+    parallelism = parallelism or len(grid)
     estimator = lasso(0.0, tol, max_iter)
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(grid)))) as pool:
         return list(pool.map(lambda r: estimator.copy({estimator.regParam: r}).fit(train), grid))
@@ -93,7 +96,7 @@ def score(model, df: DataFrame) -> DataFrame:
 
 
 def tune(fit_rows: DataFrame, validate_rows: DataFrame, grid: Sequence[float], features: Sequence[str],
-         parallelism: int = 4, places: int = 4) -> tuple[DataFrame, list[LogisticRegressionModel]]:
+         parallelism: int | None = None, places: int = 4) -> tuple[DataFrame, list[LogisticRegressionModel]]:
     """Fit every penalty on ``fit_rows`` and measure ROC area on ``validate_rows``.
 
     Returns the curve ``reg_param, validation_auc, n_nonzero, best`` and the
