@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from transitkit.operators import cleaning, profiling, projection, quarantine as checks, versions
 from transitkit.operators.filtering import filter_classes
 from transitkit.operators.joins import join_labels, split_features_labels
+from transitkit.plans.sqlbuild import filled as _filled, quoted as _quoted
 from transitkit.session import run_folder
 from transitkit.sources.tables import (
-    CATALOGUE, DELIVERIES, KEY, LABEL, RELEASE, SETTLED_CLASSES, read_table,
+    CATALOGUE, CATALOGUE_COLUMNS as _COLUMNS, DELIVERIES, KEY, LABEL, RELEASE, SETTLED_CLASSES, read_table,
 )
 
 
@@ -147,3 +148,109 @@ def catalogue_quarantine(spark: SparkSession, folder: str, out: str | None = Non
     written = spark.read.parquet(f"{out}/rows")
     checks.reason_counts(written).write.mode("overwrite").parquet(f"{out}/reasons")
     return written
+
+
+# Reference SQL (DuckDB) stating what each report returns; tests compare.
+
+_SETTLED = f"koi_disposition IN ({_quoted(SETTLED_CLASSES)})"
+_PRESENT_DROPS = [c for c, _ in _COLUMNS if c in set(cleaning.CATALOGUE_DROP)]
+
+CATALOGUE_ROWS_SQL = "SELECT * FROM koi_cumulative"
+TABLE_SHAPE_SQL = """
+SELECT count(*)::BIGINT AS n_rows,
+       (SELECT count(*) FROM information_schema.columns WHERE table_name = 'koi_cumulative')::BIGINT AS n_columns
+FROM koi_cumulative"""
+DISPOSITION_COUNTS_SQL = "SELECT koi_disposition, count(*)::BIGINT AS n_rows FROM koi_cumulative GROUP BY koi_disposition"
+LABEL_TABLE_SQL = "SELECT rowid, koi_disposition FROM koi_cumulative"
+COLUMN_SLICE_SQL = "SELECT " + ", ".join(c for c, _ in _COLUMNS[10:20]) + " FROM koi_cumulative"
+DROP_NAMED_COLUMNS_SQL = f"SELECT * EXCLUDE ({', '.join(_PRESENT_DROPS)}) FROM koi_cumulative"
+SETTLED_CANDIDATES_SQL = f"SELECT * FROM koi_cumulative WHERE {_SETTLED}"
+FILL_MISSING_NUMERIC_SQL = ("SELECT " + ", ".join("rowid" if c == KEY else _filled(c, k) for c, k in _COLUMNS)
+                            + " FROM koi_cumulative")
+RADIUS_RATIO_BOUNDS_SQL = """
+SELECT rowid, koi_tce_delivname, koi_ror, koi_ror + koi_ror_err2 AS koi_ror_min, koi_ror + koi_ror_err1 AS koi_ror_max
+FROM koi_cumulative"""
+PREVIEW_ROWS_SQL = "SELECT * FROM koi_cumulative ORDER BY rowid, koi_tce_delivname LIMIT 20"
+ECCEN_ERROR_VALUE_COUNTS_SQL = f"""
+SELECT koi_eccen_err1, count(*)::BIGINT AS n_rows FROM koi_cumulative WHERE {_SETTLED} GROUP BY koi_eccen_err1"""
+HOST_STAR_CANDIDATE_COUNTS_SQL = f"""
+SELECT kepid, count(*)::BIGINT AS n_rows, count(DISTINCT rowid)::BIGINT AS n_candidates,
+       count(DISTINCT rowid) FILTER (WHERE {_SETTLED})::BIGINT AS n_settled
+FROM koi_cumulative GROUP BY kepid"""
+CLASS_BALANCE_BY_RELEASE_SQL = """
+SELECT d.delivname, d.released, c.koi_disposition, coalesce(c.n_rows, 0)::BIGINT AS n_rows
+FROM koi_deliveries d
+LEFT JOIN (SELECT koi_tce_delivname, koi_disposition, count(*) AS n_rows
+           FROM koi_cumulative GROUP BY koi_tce_delivname, koi_disposition) c
+  ON c.koi_tce_delivname = d.delivname"""
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, '{k}' AS data_type, count(DISTINCT {c})::BIGINT AS n_distinct, "
+    f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS n_null FROM koi_cumulative" for c, k in _COLUMNS)
+CONSTANT_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c})::BIGINT AS n_distinct FROM koi_cumulative "
+    f"WHERE {_SETTLED} HAVING count(DISTINCT {c}) <= 1" for c, _ in _COLUMNS)
+DUPLICATE_ROWID_REPORT_SQL = """
+WITH whole AS (SELECT *, count(*) AS copies FROM koi_cumulative GROUP BY ALL)
+SELECT rowid, sum(copies)::BIGINT AS n_rows, count(DISTINCT koi_tce_delivname)::BIGINT AS n_versions,
+       (sum(copies) - count(*))::BIGINT AS n_repeats, (sum(copies) * sum(copies))::BIGINT AS join_rows
+FROM whole GROUP BY rowid HAVING sum(copies) > 1"""
+JOIN_FEATURES_LABELS_SQL = """
+SELECT f.* EXCLUDE (koi_disposition), l.koi_disposition
+FROM koi_cumulative f JOIN (SELECT rowid, koi_disposition FROM koi_cumulative) l USING (rowid)"""
+LATEST_CANDIDATE_VERSIONS_SQL = """
+SELECT * EXCLUDE (_released, _rn) FROM (
+  SELECT k.*, d.released AS _released,
+         row_number() OVER (PARTITION BY k.rowid ORDER BY k.updated_at DESC, d.released DESC NULLS LAST) AS _rn
+  FROM koi_cumulative k LEFT JOIN koi_deliveries d ON d.delivname = k.koi_tce_delivname)
+WHERE _rn = 1"""
+RELEASE_DISPOSITION_CHANGES_SQL = """
+WITH v AS (
+  SELECT k.rowid, k.koi_disposition, k.koi_tce_delivname,
+         row_number() OVER (PARTITION BY k.rowid ORDER BY k.updated_at, d.released NULLS FIRST) AS a,
+         row_number() OVER (PARTITION BY k.rowid ORDER BY k.updated_at DESC, d.released DESC NULLS LAST) AS z
+  FROM koi_cumulative k LEFT JOIN koi_deliveries d ON d.delivname = k.koi_tce_delivname)
+SELECT f.rowid, f.koi_disposition AS first_disposition, f.koi_tce_delivname AS first_release,
+       l.koi_disposition AS latest_disposition, l.koi_tce_delivname AS latest_release
+FROM v f JOIN v l ON f.rowid = l.rowid AND f.a = 1 AND l.z = 1
+WHERE f.koi_disposition IS DISTINCT FROM l.koi_disposition"""
+SETTLED_CLASS_COUNTS_SQL = f"""
+SELECT koi_disposition, count(*)::BIGINT AS n_candidates
+FROM ({LATEST_CANDIDATE_VERSIONS_SQL}) WHERE {_SETTLED} GROUP BY koi_disposition"""
+CATALOGUE_QUARANTINE_SQL = f"""
+SELECT rowid, koi_tce_delivname, 'label_null' AS reason, koi_disposition AS raw_disposition
+FROM koi_cumulative WHERE koi_disposition IS NULL
+UNION ALL
+SELECT rowid, koi_tce_delivname, 'label_unknown', koi_disposition FROM koi_cumulative
+WHERE koi_disposition IS NOT NULL AND koi_disposition NOT IN ({_quoted(('CONFIRMED', 'FALSE POSITIVE', 'CANDIDATE', 'NOT DISPOSITIONED'))})
+UNION ALL
+SELECT rowid, koi_tce_delivname, 'lower_error_positive', koi_disposition FROM koi_cumulative WHERE koi_ror_err2 > 0
+UNION ALL
+SELECT g.rowid, g.koi_tce_delivname, 'repeated_row', g.koi_disposition
+FROM (SELECT *, count(*) AS _copies FROM koi_cumulative GROUP BY ALL) g, range(g._copies - 1)"""
+
+REFERENCE_SQL = {
+    "catalogue_parquet_read": CATALOGUE_ROWS_SQL,
+    "catalogue_csv_read": CATALOGUE_ROWS_SQL,
+    "table_shape": TABLE_SHAPE_SQL,
+    "disposition_counts": DISPOSITION_COUNTS_SQL,
+    "streaming_disposition_counts": DISPOSITION_COUNTS_SQL,
+    "label_table": LABEL_TABLE_SQL,
+    "column_slice": COLUMN_SLICE_SQL,
+    "drop_named_columns": DROP_NAMED_COLUMNS_SQL,
+    "settled_candidates": SETTLED_CANDIDATES_SQL,
+    "fill_missing_numeric": FILL_MISSING_NUMERIC_SQL,
+    "radius_ratio_bounds": RADIUS_RATIO_BOUNDS_SQL,
+    "preview_rows": PREVIEW_ROWS_SQL,
+    "eccen_error_value_counts": ECCEN_ERROR_VALUE_COUNTS_SQL,
+    "host_star_candidate_counts": HOST_STAR_CANDIDATE_COUNTS_SQL,
+    "class_balance_by_release": CLASS_BALANCE_BY_RELEASE_SQL,
+    "column_profile": COLUMN_PROFILE_SQL,
+    "constant_columns": CONSTANT_COLUMNS_SQL,
+    "duplicate_rowid_report": DUPLICATE_ROWID_REPORT_SQL,
+    "join_features_labels": JOIN_FEATURES_LABELS_SQL,
+    "latest_candidate_versions": LATEST_CANDIDATE_VERSIONS_SQL,
+    "streaming_latest_versions": LATEST_CANDIDATE_VERSIONS_SQL,
+    "release_disposition_changes": RELEASE_DISPOSITION_CHANGES_SQL,
+    "settled_class_counts": SETTLED_CLASS_COUNTS_SQL,
+    "catalogue_quarantine": CATALOGUE_QUARANTINE_SQL,
+}

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitkit.operators import cleaning, features, profiling
+from transitkit.plans import catalogue as _catalogue_sql
+from transitkit.plans.sqlbuild import filled as _filled
 from transitkit.session import run_folder
 from transitkit.sources.files import read_csv, write_csv
 from transitkit.sources.tables import CATALOGUE, DELIVERIES, KEY, LABEL, read_table
@@ -70,3 +72,50 @@ def keyed_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """``rowid, bucket, part, inner`` for every cleaned row."""
     keys = cleaned_catalogue(spark, folder).select(KEY)
     return features.keyed_split(keys, KEY).select(KEY, "bucket", "part", "inner")
+
+
+# Reference SQL (DuckDB) stating what each report returns; tests compare.
+# The kept measurement columns are named here; the job finds them from the
+# data (constant columns among current settled rows are dropped).
+KEPT_COLUMNS_ON_GIVEN_TABLES = (
+    ("koi_score", "double"), ("koi_period", "double"), ("koi_period_err1", "double"),
+    ("koi_period_err2", "double"), ("koi_time0bk", "double"), ("koi_impact", "double"),
+    ("koi_impact_err1", "double"), ("koi_impact_err2", "double"), ("koi_duration", "double"),
+    ("koi_duration_err1", "double"), ("koi_duration_err2", "double"), ("koi_depth", "double"),
+    ("koi_ror", "double"), ("koi_ror_err1", "double"), ("koi_ror_err2", "double"), ("koi_prad", "double"),
+    ("koi_teq", "bigint"), ("koi_insol", "double"), ("koi_model_snr", "double"), ("koi_tce_plnt_num", "int"),
+    ("koi_steff", "bigint"), ("koi_slogg", "double"), ("koi_srad", "double"), ("koi_kepmag", "double"),
+    ("ra", "double"), ("dec", "double"),
+)
+_CURRENT_SETTLED = f"""
+SELECT * FROM ({_catalogue_sql.LATEST_CANDIDATE_VERSIONS_SQL})
+WHERE koi_disposition IN ('CONFIRMED', 'FALSE POSITIVE')"""
+CLEANED_CATALOGUE_SQL = f"""
+SELECT *, koi_ror + koi_ror_err2 AS koi_ror_min, koi_ror + koi_ror_err1 AS koi_ror_max FROM (
+  SELECT rowid, {', '.join(_filled(c, k) for c, k in KEPT_COLUMNS_ON_GIVEN_TABLES)}, koi_disposition
+  FROM ({_CURRENT_SETTLED}))"""
+LABEL_INDEX_SQL = f"""
+SELECT koi_disposition, n_rows,
+       (row_number() OVER (ORDER BY n_rows DESC, koi_disposition ASC) - 1)::DOUBLE AS label
+FROM (SELECT koi_disposition, count(*)::BIGINT AS n_rows FROM ({_CURRENT_SETTLED}) GROUP BY koi_disposition)"""
+_BUCKET = "('0x' || substr(md5('{seed}:' || rowid::VARCHAR), 1, 8))::BIGINT % 10000"
+KEYED_TRAIN_TEST_SPLIT_SQL = f"""
+SELECT rowid, {_BUCKET.format(seed=5043)} AS bucket,
+       CASE WHEN {_BUCKET.format(seed=5043)} < 9000 THEN 'train' ELSE 'test' END AS part,
+       CASE WHEN {_BUCKET.format(seed=5043)} >= 9000 THEN NULL
+            WHEN {_BUCKET.format(seed=5044)} < 7000 THEN 'fit' ELSE 'validate' END AS inner
+FROM ({_CURRENT_SETTLED})"""
+ASSEMBLE_FEATURES_SQL = f"""
+SELECT rowid, koi_disposition,
+       [{', '.join(f'{c}::DOUBLE' for c, _ in KEPT_COLUMNS_ON_GIVEN_TABLES)}, koi_ror_min, koi_ror_max] AS features
+FROM ({CLEANED_CATALOGUE_SQL})"""
+
+REFERENCE_SQL = {
+    "catalogue_cleaning_job": CLEANED_CATALOGUE_SQL,
+    "cleaned_csv_write": CLEANED_CATALOGUE_SQL,
+    "incremental_catalogue_refresh": CLEANED_CATALOGUE_SQL,
+    "streaming_catalogue_cleaning": CLEANED_CATALOGUE_SQL,
+    "label_index": LABEL_INDEX_SQL,
+    "keyed_train_test_split": KEYED_TRAIN_TEST_SPLIT_SQL,
+    "assemble_features": ASSEMBLE_FEATURES_SQL,
+}

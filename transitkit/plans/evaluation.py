@@ -89,3 +89,91 @@ def model_evaluation_job(spark: SparkSession, folder: str, out: str | None = Non
         "mse", "mae", "rmse", "r2", "explained_variance")
     table.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+# Reference SQL (DuckDB) stating what each report returns; tests compare.
+_LABELLED = "(SELECT * FROM koi_scores WHERE label IS NOT NULL)"
+_CELLS = """
+count(*) FILTER (WHERE label = 0 AND prediction = 0)::BIGINT AS tn,
+count(*) FILTER (WHERE label = 1 AND prediction = 0)::BIGINT AS fn,
+count(*) FILTER (WHERE label = 0 AND prediction = 1)::BIGINT AS fp,
+count(*) FILTER (WHERE label = 1 AND prediction = 1)::BIGINT AS tp"""
+CONFUSION_MATRIX_SQL = f"""
+SELECT model_name, label, prediction, count(*)::BIGINT AS n_rows FROM {_LABELLED} s
+GROUP BY model_name, label, prediction"""
+OUTCOME_COUNTS_SQL = f"""
+SELECT model_name, count(*)::BIGINT AS total,
+       count(*) FILTER (WHERE prediction = label)::BIGINT AS correct,
+       count(*) FILTER (WHERE prediction <> label)::BIGINT AS wrong, {_CELLS}
+FROM {_LABELLED} s GROUP BY model_name"""
+OUTCOME_RATES_SQL = f"""
+SELECT model_name, avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS accuracy,
+       avg(CASE WHEN prediction <> label THEN 1.0 ELSE 0.0 END) AS error_rate
+FROM {_LABELLED} s GROUP BY model_name"""
+REGRESSION_METRICS_SQL = f"""
+SELECT s.model_name, avg((prediction - label) ^ 2) AS mse, avg(abs(prediction - label)) AS mae,
+       sqrt(avg((prediction - label) ^ 2)) AS rmse,
+       1 - avg((prediction - label) ^ 2) / nullif(var_pop(label), 0) AS r2,
+       avg((prediction - m.mean_label) ^ 2) AS explained_variance
+FROM {_LABELLED} s JOIN (SELECT model_name, avg(label) AS mean_label FROM {_LABELLED} x GROUP BY model_name) m
+  USING (model_name)
+GROUP BY s.model_name"""
+HARD_LABEL_AUC_SQL = f"""
+SELECT model_name, (tp / nullif(tp + fn, 0) + tn / nullif(tn + fp, 0)) / 2 AS hard_label_auc
+FROM (SELECT model_name, {_CELLS} FROM {_LABELLED} s GROUP BY model_name)"""
+ROC_AUC_SQL = f"""
+WITH s AS (
+  SELECT model_name, raw_margin, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+  FROM {_LABELLED} x GROUP BY model_name, raw_margin),
+c AS (
+  SELECT *, coalesce(sum(neg) OVER (PARTITION BY model_name ORDER BY raw_margin
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+  FROM s)
+SELECT model_name, sum(pos)::BIGINT AS n_pos, sum(neg)::BIGINT AS n_neg,
+       sum(pos * (below + neg / 2.0)) / nullif(sum(pos) * sum(neg), 0) AS auc
+FROM c GROUP BY model_name"""
+VALIDATION_CURVE_SQL = f"""
+WITH a AS (
+  SELECT r.reg_param, r.model_name, auc
+  FROM ({ROC_AUC_SQL}) JOIN (SELECT DISTINCT model_name, reg_param FROM {_LABELLED} y) r USING (model_name))
+SELECT reg_param, model_name, auc,
+       row_number() OVER (ORDER BY round(auc, 4) DESC NULLS LAST, reg_param ASC) = 1 AS best
+FROM a"""
+MISCLASSIFIED_ROWS_SQL = f"SELECT * FROM {_LABELLED} s WHERE prediction <> label"
+MISCLASSIFIED_CANDIDATES_SQL = f"""
+WITH w AS (
+  SELECT * FROM (
+    SELECT rowid, label, prediction, probability,
+           row_number() OVER (PARTITION BY rowid ORDER BY scored_at DESC, score_id DESC) AS rn
+    FROM {_LABELLED} s WHERE model_name = 'lasso_g05' AND prediction <> label)
+  WHERE rn = 1),
+cur AS (
+  SELECT * FROM (
+    SELECT k.rowid, k.kepoi_name, k.koi_disposition, k.koi_score, k.koi_ror,
+           row_number() OVER (PARTITION BY k.rowid ORDER BY k.updated_at DESC, d.released DESC NULLS LAST) AS rn
+    FROM koi_cumulative k LEFT JOIN koi_deliveries d ON d.delivname = k.koi_tce_delivname)
+  WHERE rn = 1)
+SELECT w.rowid, cur.kepoi_name, cur.koi_disposition, w.label, w.prediction, w.probability, cur.koi_score, cur.koi_ror
+FROM w JOIN cur USING (rowid)"""
+MODEL_EVALUATION_JOB_SQL = f"""
+SELECT c.model_name, c.reg_param, c.n, c.tn, c.fp, c.fn, c.tp, r.auc,
+       (c.tp / nullif(c.tp + c.fn, 0) + c.tn / nullif(c.tn + c.fp, 0)) / 2 AS balanced,
+       (c.tn + c.tp) / c.n AS accuracy, e.mse, e.mae, e.rmse, e.r2, e.explained_variance
+FROM (SELECT model_name, max(reg_param) AS reg_param, count(*)::BIGINT AS n, {_CELLS}
+      FROM {_LABELLED} s GROUP BY model_name) c
+JOIN ({ROC_AUC_SQL}) r USING (model_name)
+JOIN ({REGRESSION_METRICS_SQL}) e USING (model_name)"""
+
+REFERENCE_SQL = {
+    "confusion_matrix": CONFUSION_MATRIX_SQL,
+    "outcome_counts": OUTCOME_COUNTS_SQL,
+    "streaming_model_outcomes": OUTCOME_COUNTS_SQL,
+    "outcome_rates": OUTCOME_RATES_SQL,
+    "regression_metrics": REGRESSION_METRICS_SQL,
+    "hard_label_auc": HARD_LABEL_AUC_SQL,
+    "roc_auc": ROC_AUC_SQL,
+    "validation_curve": VALIDATION_CURVE_SQL,
+    "misclassified_rows": MISCLASSIFIED_ROWS_SQL,
+    "misclassified_candidates": MISCLASSIFIED_CANDIDATES_SQL,
+    "model_evaluation_job": MODEL_EVALUATION_JOB_SQL,
+}

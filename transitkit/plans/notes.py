@@ -59,3 +59,35 @@ def note_word_count_job(spark: SparkSession, folder: str, out: str | None = None
     written = spark.read.parquet(f"{out}/counts")
     text.top_words(written, k).write.mode("overwrite").parquet(f"{out}/top")
     return written
+
+
+# Reference SQL (DuckDB) stating what each report returns; tests compare.
+_WORDS = """
+WITH lines AS (
+  SELECT line_id, file_path,
+         CASE WHEN value = '' THEN ['']
+              WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(value, ' '), ' ') END AS ws
+  FROM note_lines)"""
+TOKENIZE_LINES_SQL = _WORDS + """
+SELECT line_id, (generate_subscripts(ws, 1) - 1)::INTEGER AS position, unnest(ws) AS word FROM lines"""
+WORD_COUNTS_SQL = _WORDS + """
+SELECT word, count(*)::BIGINT AS count FROM (SELECT unnest(ws) AS word FROM lines) GROUP BY word"""
+TOP_WORDS_SQL = f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY count DESC, word ASC)::INTEGER AS rank, word, count
+  FROM ({WORD_COUNTS_SQL}))
+WHERE rank <= 20"""
+FILE_WORD_COUNTS_SQL = _WORDS + """
+SELECT file_path, word, count(*)::BIGINT AS count
+FROM (SELECT file_path, unnest(ws) AS word FROM lines) GROUP BY file_path, word"""
+NOTE_LINES_SQL = "SELECT value FROM note_lines"
+
+REFERENCE_SQL = {
+    "tokenize_lines": TOKENIZE_LINES_SQL,
+    "note_word_count_job": WORD_COUNTS_SQL,
+    "streaming_note_word_count": WORD_COUNTS_SQL,
+    "top_words": TOP_WORDS_SQL,
+    "file_word_counts": FILE_WORD_COUNTS_SQL,
+    "note_text_read": NOTE_LINES_SQL,
+}
