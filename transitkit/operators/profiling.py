@@ -40,20 +40,44 @@ def _items(df: DataFrame, names: list[str], fields: dict[str, Column]) -> DataFr
     return df.agg(*aggs).select(cells.alias("c")).select("c.*")
 
 
+def _canonical_text(df: DataFrame, c: str) -> Column:
+    """A value as text that is equal exactly when the values are equal under
+    grouping: -0.0 folds into 0.0, every NaN is 'NaN', and casts of numbers,
+    dates and timestamps to text are one-to-one."""
+    col = F.col(f"`{c}`")
+    if isinstance(df.schema[c].dataType, (DoubleType, FloatType)):
+        return (F.when(F.isnan(col), F.lit("NaN"))
+                 .when(col == 0, F.lit("0.0"))
+                 .otherwise(col.cast("string")))
+    return col.cast("string")
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: ``column_name, data_type, n_distinct, n_null``.
 
     ``n_distinct`` counts distinct non-NULL values exactly; NaN is one value
-    and 0.0 equals -0.0 (Spark normalises floating values in distinct keys).
-    All columns are profiled in one job: Spark expands each row once per
-    column and pre-aggregates (column, value) pairs in every task.
+    and 0.0 equals -0.0.  Each row is unpivoted into narrow (column, value)
+    pairs in the scan stage; the first aggregate keeps one row per distinct
+    pair (pre-aggregated in every task, so a hot value is reduced before the
+    shuffle) and the second counts them per column.  The pairs carry one
+    value each, unlike Spark's rewrite of many ``count_distinct`` calls,
+    whose expanded rows carry every column.
     """
     names = df.columns
-    fields = {
-        "n_distinct": lambda c: F.count_distinct(F.col(f"`{c}`")).cast("bigint"),
-        "n_null": lambda c: F.count_if(F.col(f"`{c}`").isNull()).cast("bigint"),
-    }
-    return _items(df, names, fields)
+    pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), _canonical_text(df, c).alias("v"))
+                                for i, c in enumerate(names)]))
+    distinct = df.select(pairs.alias("p")).select("p.i", "p.v").groupBy("i", "v").agg(
+        F.count(F.lit(1)).alias("n"))
+    per_column = distinct.groupBy("i").agg(
+        F.count("v").cast("bigint").alias("n_distinct"),
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("n_null"))
+    index = df.sparkSession.createDataFrame(
+        [(i, c, df.schema[c].dataType.simpleString()) for i, c in enumerate(names)],
+        "i int, column_name string, data_type string")
+    # one row per column on both sides
+    return index.join(per_column, on="i", how="left").select(
+        "column_name", "data_type", F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"),
+        F.coalesce("n_null", F.lit(0)).alias("n_null"))
 
 
 def _normalised(df: DataFrame, c: str) -> Column:
