@@ -41,8 +41,8 @@ def test_release_balance_lists_empty_release(spark):
     raw = spark.createDataFrame([("a", "X"), ("a", None), ("zz", "X")], "koi_tce_delivname string, koi_disposition string")
     rel = spark.sql("SELECT 'a' AS delivname, DATE'2026-01-01' AS released UNION ALL "
                     "SELECT 'b', DATE'2026-02-01'")
-    got = sorted((r.delivname, r.koi_disposition, r.n_rows) for r in
-                 profiling.release_class_balance(raw, rel).collect())
-    assert got == [("a", None, 1), ("a", "X", 1), ("b", None, 0)]
+    got = sorted(((r.delivname, r.koi_disposition, r.n_rows) for r in
+                  profiling.release_class_balance(raw, rel).collect()), key=repr)
+    assert got == sorted([("a", None, 1), ("a", "X", 1), ("b", None, 0)], key=repr)
     assert profiling.table_shape(raw).first() == (3, 2)
     assert profiling.value_counts(raw, "koi_disposition").agg(F.sum("n_rows")).first()[0] == 3
