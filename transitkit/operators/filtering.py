@@ -7,16 +7,16 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitkit.functions.columns import is_settled
 from transitkit.sources.tables import LABEL, SETTLED_CLASSES
 
 
 def filter_classes(df: DataFrame, column: str = LABEL, classes: Iterable[str] = SETTLED_CLASSES) -> DataFrame:
     """Keep rows whose ``column`` equals one of ``classes`` exactly; NULL goes.
 
-    ``isin`` is pushed to the Parquet scan as an ``In`` filter.
+    A plain ``isin`` (NULL fails a WHERE) is pushed to the Parquet scan as
+    an ``In`` filter, so row groups without those values are skipped.
     """
-    return df.where(is_settled(column, classes))
+    return df.where(F.col(column).isin(list(classes)))
 
 
 def filter_outcome(df: DataFrame, correct: bool, predicted: float | None = None,

@@ -64,14 +64,18 @@ def misclassified_candidates(spark: SparkSession, folder: str, model: str = "las
     """Candidates ``model`` got wrong, with their current catalogue entry.
 
     Per candidate the wrong row with the latest ``scored_at`` (then
-    ``score_id``) is kept.  Both sides are one row per key before the join.
+    ``score_id``) is kept.  The catalogue is semi-joined to those candidates
+    before its versions are reduced, and both sides are one row per key
+    before the final join.
     """
     wrong = filter_outcome(_scores(spark, folder).where(F.col(MODEL) == model), correct=False)
     per_key = latest_by_key(wrong.select(KEY, "scored_at", "score_id", "label", "prediction", "probability"),
                             KEY, ["scored_at", "score_id"])
     raw = read_table(spark, folder, CATALOGUE).select(KEY, "kepoi_name", LABEL, "koi_score", "koi_ror",
                                                       "koi_tce_delivname", "updated_at")
-    current = latest_versions(raw, read_table(spark, folder, DELIVERIES))
+    # only the misclassified candidates' rows are reduced to their current version
+    wanted = raw.join(per_key.select(KEY), on=KEY, how="left_semi")
+    current = latest_versions(wanted, read_table(spark, folder, DELIVERIES))
     return per_key.join(current, on=KEY, how="inner").select(
         KEY, "kepoi_name", LABEL, "label", "prediction", "probability", "koi_score", "koi_ror")
 

@@ -228,9 +228,9 @@ def model_save_reload(spark: SparkSession, folder: str, out: str | None = None)
     save_model(fitted, f"{out}/saved")
     save_model(fitted, f"{out}/saved")
     reloaded = load_model(f"{out}/saved")
-    before = modeling.score(fitted, cleaned).select(KEY, F.col("p1").alias("p_saved"))
-    after = modeling.score(reloaded, cleaned).select(KEY, F.col("p1").alias("p_loaded"))
-    return before.join(after, on=KEY, how="inner")
+    # both models score the same rows in one pass, no join on the key
+    before = modeling.score(fitted, cleaned).select(*cleaned.columns, F.col("p1").alias("p_saved"))
+    return modeling.score(reloaded, before).select(KEY, "p_saved", F.col("p1").alias("p_loaded"))
 
 
 def scoring_model(pipeline: PipelineModel) -> PipelineModel:
