@@ -174,3 +174,48 @@ def release_class_balance(raw: DataFrame, deliveries: DataFrame, release: str =
     joined = releases.join(counts, releases["delivname"] == counts[release], "left")
     return joined.select("delivname", "released", F.col(label),
                          F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"))
+
+
+def missing_by_group(df: DataFrame, columns: list[str], group: str) -> DataFrame:
+    """Per column and ``group`` value: ``n_rows``, ``n_missing`` (NULL, or NaN in
+    floating columns) and ``missing_share``.  One aggregate over all columns,
+    pre-aggregated per task, then one row per (column, group)."""
+    def missing(c: str) -> Column:
+        col = F.col(f"`{c}`")
+        if isinstance(df.schema[c].dataType, (DoubleType, FloatType)):
+            return col.isNull() | F.isnan(col)
+        return col.isNull()
+    agg = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"),
+                                *[F.count_if(missing(c)).alias(f"m{i}") for i, c in enumerate(columns)])
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"m{i}").alias("n_missing"))
+                                for i, c in enumerate(columns)]))
+    return agg.select(group, F.col("_n").alias("n_rows"), cells.alias("c")).select(
+        F.col("c.column_name").alias("column_name"), group, "n_rows", F.col("c.n_missing").alias("n_missing"),
+        (F.col("c.n_missing") / F.col("n_rows")).alias("missing_share"))
+
+
+def release_summary(raw: DataFrame, deliveries: DataFrame, current: DataFrame, release: str = RELEASE,
+                    key: str = KEY, label: str = LABEL, classes: Iterable[str] = SETTLED_CLASSES) -> DataFrame:
+    """Per known release: rows delivered, distinct candidates, repeated rows,
+    settled rows, and candidates whose current version comes from it.
+
+    ``current`` is one row per candidate (its current version).  Repeats
+    count rows beyond one per (release, candidate), which are copies.
+    """
+    settled = is_settled(label, list(classes))
+    per_key = raw.groupBy(release, key).agg(F.count(F.lit(1)).alias("_n"), F.count_if(settled).alias("_s"))
+    delivered = per_key.groupBy(release).agg(
+        F.sum("_n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("n_candidates"),
+        F.sum("_s").cast("bigint").alias("n_settled_rows"))
+    latest = current.groupBy(release).agg(F.count(F.lit(1)).alias("n_current"))
+    releases = bounded_broadcast(deliveries.select("delivname", "released"))
+    joined = (releases.join(delivered, releases["delivname"] == delivered[release], "left").drop(release)
+              .join(latest, F.col("delivname") == latest[release], "left").drop(release))
+    zero = F.lit(0).cast("bigint")
+    return joined.select(
+        "delivname", "released",
+        F.coalesce("n_rows", zero).alias("n_rows"),
+        F.coalesce("n_candidates", zero).alias("n_candidates"),
+        (F.coalesce("n_rows", zero) - F.coalesce("n_candidates", zero)).alias("n_repeated_rows"),
+        F.coalesce("n_settled_rows", zero).alias("n_settled_rows"),
+        F.coalesce(F.col("n_current").cast("bigint"), zero).alias("n_current"))

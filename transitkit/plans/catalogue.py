@@ -137,6 +137,24 @@ def settled_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     return settled.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n_candidates"))
 
 
+def feature_missing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per kept measurement column and settled class, how many current rows
+    were missing (NULL or NaN) before cleaning fills them with 0: the share
+    of each feature the fill invents."""
+    latest = versions.latest_versions(_raw(spark, folder), _deliveries(spark, folder))
+    narrowed = cleaning.feature_candidates(latest).checkpoint(eager=True)
+    return profiling.missing_by_group(narrowed, cleaning.kept_columns(narrowed), LABEL)
+
+
+def release_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per known release: rows, candidates, repeated rows, settled rows and
+    candidates whose current version it holds (empty releases included)."""
+    raw = _raw(spark, folder).select(KEY, LABEL, RELEASE, "updated_at")
+    deliveries = _deliveries(spark, folder)
+    current = versions.latest_versions(raw, deliveries).select(KEY, RELEASE)
+    return profiling.release_summary(raw, deliveries, current)
+
+
 def catalogue_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Raw rows the cleaning job cannot label or bound correctly, one row per
     failed check.  Writes the quarantined rows to ``out/rows`` and the count
@@ -228,7 +246,22 @@ UNION ALL
 SELECT g.rowid, g.koi_tce_delivname, 'repeated_row', g.koi_disposition
 FROM (SELECT *, count(*) AS _copies FROM koi_cumulative GROUP BY ALL) g, range(g._copies - 1)"""
 
+RELEASE_SUMMARY_SQL = f"""
+WITH per AS (
+  SELECT koi_tce_delivname, count(*) AS n_rows, count(DISTINCT rowid) AS n_candidates,
+         count(*) FILTER (WHERE {_SETTLED}) AS n_settled_rows
+  FROM koi_cumulative GROUP BY koi_tce_delivname),
+cur AS (SELECT koi_tce_delivname, count(*) AS n_current FROM ({LATEST_CANDIDATE_VERSIONS_SQL}) GROUP BY 1)
+SELECT d.delivname, d.released, coalesce(p.n_rows, 0)::BIGINT AS n_rows,
+       coalesce(p.n_candidates, 0)::BIGINT AS n_candidates,
+       (coalesce(p.n_rows, 0) - coalesce(p.n_candidates, 0))::BIGINT AS n_repeated_rows,
+       coalesce(p.n_settled_rows, 0)::BIGINT AS n_settled_rows, coalesce(c.n_current, 0)::BIGINT AS n_current
+FROM koi_deliveries d
+LEFT JOIN per p ON p.koi_tce_delivname = d.delivname
+LEFT JOIN cur c ON c.koi_tce_delivname = d.delivname"""
+
 REFERENCE_SQL = {
+    "release_summary": RELEASE_SUMMARY_SQL,
     "catalogue_parquet_read": CATALOGUE_ROWS_SQL,
     "catalogue_csv_read": CATALOGUE_ROWS_SQL,
     "table_shape": TABLE_SHAPE_SQL,

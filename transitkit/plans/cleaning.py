@@ -110,7 +110,15 @@ SELECT rowid, koi_disposition,
        [{', '.join(f'{c}::DOUBLE' for c, _ in KEPT_COLUMNS_ON_GIVEN_TABLES)}, koi_ror_min, koi_ror_max] AS features
 FROM ({CLEANED_CATALOGUE_SQL})"""
 
+FEATURE_MISSING_RATES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, koi_disposition, count(*)::BIGINT AS n_rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL{' OR isnan(' + c + ')' if k == 'double' else ''})::BIGINT AS n_missing, "
+    f"count(*) FILTER (WHERE {c} IS NULL{' OR isnan(' + c + ')' if k == 'double' else ''}) / count(*) AS missing_share "
+    f"FROM ({_CURRENT_SETTLED}) GROUP BY koi_disposition"
+    for c, k in KEPT_COLUMNS_ON_GIVEN_TABLES)
+
 REFERENCE_SQL = {
+    "feature_missing_rates": FEATURE_MISSING_RATES_SQL,
     "catalogue_cleaning_job": CLEANED_CATALOGUE_SQL,
     "cleaned_csv_write": CLEANED_CATALOGUE_SQL,
     "incremental_catalogue_refresh": CLEANED_CATALOGUE_SQL,
