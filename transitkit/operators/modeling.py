@@ -65,11 +65,14 @@ def fit_lasso(train: DataFrame, reg_param: float, tol: float = TOL, max_iter: in
 
 def fit_path(train: DataFrame, grid: Sequence[float], parallelism: int | None = None, tol: float = TOL,
              max_iter: int = MAX_ITER) -> list[LogisticRegressionModel]:
-    """One fit per penalty, by default all running at once.  Each fit is a
-    sequence of distributed Spark jobs (one gradient aggregate per step); the
-    thread pool only overlaps them, so the per-job scheduling latency of one
-    fit hides behind the others."""
-    parallelism = parallelism or len(grid)
+    """One fit per penalty, several running at once.  Each fit is a sequence
+    of distributed Spark jobs (one gradient aggregate per step); the thread
+    pool only overlaps them, so the per-job scheduling latency of one fit
+    hides behind the others.  By default as many fits run at once as half the
+    task slots allow, capped by the grid size: with few slots, more
+    concurrent fits only contend for the driver's scheduler."""
+    slots = train.sparkSession.sparkContext.defaultParallelism
+    parallelism = parallelism or max(1, min(len(grid), slots // 2))
     estimator = lasso(0.0, tol, max_iter)
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(grid)))) as pool:
         return list(pool.map(lambda r: estimator.copy({estimator.regParam: r}).fit(train), grid))

@@ -202,7 +202,8 @@ def random_split_training_job(spark: SparkSession, folder: str, out: str | None
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
                                               metricName="areaUnderROC", numBins=0)
     tvs = TrainValidationSplit(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator,
-                               trainRatio=0.7, seed=tuning_seed, parallelism=len(grid))
+                               trainRatio=0.7, seed=tuning_seed,
+                               parallelism=max(1, min(len(grid), spark.sparkContext.defaultParallelism // 2)))
     tuned = tvs.fit(train)
     classifier = tuned.bestModel
     curve = spark.createDataFrame([(float(pm[estimator.regParam]), float(m)) for pm, m in zip(grid, tuned.validationMetrics)],
