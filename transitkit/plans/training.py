@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from transitkit.operators import cleaning, features, metrics, modeling
 from transitkit.operators.versions import latest_versions
 from transitkit.plans.cleaning import cleaned_catalogue
-from transitkit.session import run_folder
+from transitkit.session import run_folder, shared_folder
 from transitkit.sources.models import load_model, save_model
 from transitkit.sources.tables import CATALOGUE, DELIVERIES, KEY, LABEL, OPEN_CLASS, read_table
 
@@ -190,12 +190,16 @@ def random_split_training_job(spark: SparkSession, folder: str, out: str | None
     """The training job with unkeyed random splits: 90/10 with ``seed``, then
     a 70/30 tuning hold-out inside training with ``tuning_seed``, tuned by
     ``TrainValidationSplit`` on exact (unbinned) ROC area.  Random splits
-    depend on partitioning, so the prepared rows are persisted first."""
+    depend on partitioning and row order, so the prepared rows are
+    checkpointed first."""
     out = out or run_folder(spark, "random_split_training_job")
     cleaned = cleaned_catalogue(spark, folder)
     names = features.feature_columns(cleaned, (KEY, LABEL))
     prepared, rows = modeling.prepare(cleaned, names, LABEL)
-    rows = rows.select(KEY, "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    # a reliable checkpoint, not a cache: a recomputed partition must sample
+    # exactly as before, or training and test rows could overlap
+    shared_folder(spark)
+    rows = rows.select(KEY, "features", "label").checkpoint(eager=True)
     train, test = rows.randomSplit([0.9, 0.1], seed)
     estimator = modeling.lasso()
     grid = ParamGridBuilder().addGrid(estimator.regParam, modeling.penalty_grid()).build()
@@ -213,7 +217,6 @@ def random_split_training_job(spark: SparkSession, folder: str, out: str | None
     scored = modeling.score(classifier, test).select(KEY, "label", "raw_margin", "prediction")
     summary = metrics.evaluation_summary(scored, ())
     summary.write.mode("overwrite").parquet(f"{out}/test_metrics")
-    rows.unpersist()
     return spark.read.parquet(f"{out}/test_metrics").select(
         F.lit(float(classifier.getRegParam())).alias("reg_param"), F.col("n").cast("bigint").alias("n_test"),
         F.col("auc").alias("test_auc"), "accuracy")
