@@ -71,3 +71,20 @@ def test_incremental_refresh_equals_batch_cleaning(spark, data_root, scratch):
                            table, columns)
     assert rows_of(read_cleaned_table(spark, table).collect()) == merged
     assert merged == rows_of(cleaning.clean_catalogue(raw, deliveries, columns=columns).collect())
+
+
+def test_compacted_log_reads_the_same(spark, data_root, scratch):
+    from transitkit.streaming.log import compact, read_current
+    source = f"{data_root}/odd/koi_cumulative.parquet"
+    landing = f"{scratch}/landing"
+    raw = spark.read.parquet(source)
+    land(source, landing, 4, 0, 2)
+    stream = stream_parquet(spark, landing, raw.schema, glob="*.parquet")
+    table, ck = f"{scratch}/counts", f"{scratch}/counts_ck"
+    first = jobs.disposition_counts_stream(stream, table, ck)
+    schema = first.schema
+    assert compact(spark, table, "koi_disposition", schema) is not None
+    assert rows_of(read_current(spark, table, "koi_disposition", schema).collect()) == rows_of(first.collect())
+    land(source, landing, 4, 2, 4)
+    final = jobs.disposition_counts_stream(stream_parquet(spark, landing, raw.schema, glob="*.parquet"), table, ck)
+    assert rows_of(final.collect()) == rows_of(profiling.value_counts(raw, "koi_disposition").collect())
