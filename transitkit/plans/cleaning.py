@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from transitkit.operators import cleaning, features, profiling
 from transitkit.plans import catalogue as _catalogue_sql
