@@ -38,6 +38,7 @@ def test_group_key_counts_on_hot_group(spark):
 
 
 def test_release_balance_lists_empty_release(spark):
+    # made-up releases for the test
     raw = spark.createDataFrame([("a", "X"), ("a", None), ("zz", "X")], "koi_tce_delivname string, koi_disposition string")
     rel = spark.sql("SELECT 'a' AS delivname, DATE'2026-01-01' AS released UNION ALL "
                     "SELECT 'b', DATE'2026-02-01'")

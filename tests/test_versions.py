@@ -4,6 +4,7 @@ from transitkit.operators import versions
 
 
 def _tables(spark):
+    # made-up candidates and releases for the test
     t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
     raw = spark.createDataFrame([
         (1, "r1", t1, "CANDIDATE"),
