@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitkit.operators.joins import bounded_broadcast
 from transitkit.session import shared_folder
 
 
@@ -163,7 +164,9 @@ def _auc_from_counts(pairs: DataFrame, by: list[str], score: str) -> DataFrame:
     earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = range_totals.select(*by, "_range",
                                   F.coalesce(F.sum("_range_neg").over(earlier), F.lit(0)).alias("_below_before"))
-    joined = local.join(offsets, on=[*by, "_range"], how="inner")
+    # offsets has at most ranges + groups rows: broadcast it behind a size check
+    # instead of shuffling the per-score rows again
+    joined = local.join(bounded_broadcast(offsets), on=[*by, "_range"], how="inner")
     wins = F.col("pos").cast("double") * (F.col("_below_before") + F.col("_below_here")
                                           + F.col("neg").cast("double") / 2)
     sums = joined.groupBy(*by).agg(F.sum("pos").cast("bigint").alias("n_pos"),
@@ -208,8 +211,9 @@ def approx_roc_auc(df: DataFrame, score: str = "raw_margin", by: Sequence[str] =
     width = F.col("_hi") - F.col("_lo")
     cell = F.when(width > 0, F.least(F.floor((F.col(score) - F.col("_lo")) / width * fine_bins),
                                      F.lit(fine_bins - 1))).otherwise(F.lit(0)).cast("bigint")
-    # one row per group; AQE broadcasts it when its measured size is small
-    cells = rows.join(ranges, on=by, how="inner")
+    # one row per group, broadcast behind a size check, so a group holding most
+    # of the rows is never a skewed shuffle join
+    cells = rows.join(bounded_broadcast(ranges), on=by, how="inner")
     counted = (cells.groupBy(*by, cell.alias("_cell"))
                .agg(F.sum(_pos(label)).alias("pos"), F.sum(_neg(label)).alias("neg")))
     upto = Window.partitionBy(*by).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)

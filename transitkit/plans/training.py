@@ -49,6 +49,7 @@ def train_classifier(cleaned: DataFrame, grid: list[float] | None = None, parall
     prepared, rows = modeling.prepare(cleaned, names, label)
     rows = features.keyed_split(rows.select(key, "features", "label"), key) \
         .persist(StorageLevel.MEMORY_AND_DISK)
+    rows.count()  # materialise once, before the concurrent fits read it
     fit_rows = rows.where(F.col("inner") == "fit")
     validate_rows = rows.where(F.col("inner") == "validate")
     train_rows = rows.where(F.col("part") == "train")
@@ -86,6 +87,7 @@ def regularization_path(spark: SparkSession, folder: str) -> DataFrame:
     """Every coefficient of the fit on all training rows for each penalty."""
     names, rows = _prepared_train(spark, folder)
     train = rows.where(F.col("part") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    train.count()  # materialise once, before the concurrent fits read it
     grid = modeling.penalty_grid()
     models = modeling.fit_path(train, grid)
     train.unpersist()
