@@ -88,3 +88,35 @@ def test_compacted_log_reads_the_same(spark, data_root, scratch):
     land(source, landing, 4, 2, 4)
     final = jobs.disposition_counts_stream(stream_parquet(spark, landing, raw.schema, glob="*.parquet"), table, ck)
     assert rows_of(final.collect()) == rows_of(profiling.value_counts(raw, "koi_disposition").collect())
+
+
+def test_scoring_and_outcome_streams_match_batch(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from transitkit.operators import features, metrics, modeling
+    from transitkit.plans.training import scoring_job
+    from transitkit.sources.models import save_model
+
+    folder = f"{data_root}/odd"
+    raw = spark.read.parquet(f"{folder}/koi_cumulative.parquet")
+    deliveries = spark.read.parquet(f"{folder}/koi_deliveries.parquet")
+    cleaned = cleaning.clean_catalogue(raw, deliveries)
+    names = features.feature_columns(cleaned)
+    prepared, rows = modeling.prepare(cleaned, names)
+    pipeline = modeling.full_pipeline(prepared, modeling.fit_lasso(rows, 0.01))
+    save_model(pipeline, f"{scratch}/model")
+
+    land(f"{folder}/koi_cumulative.parquet", f"{scratch}/cat", 3, 0, 3)
+    stream = stream_parquet(spark, f"{scratch}/cat", raw.schema, glob="*.parquet")
+    streamed = jobs.candidate_scoring_stream(stream, deliveries, pipeline, f"{scratch}/scores", f"{scratch}/scores_ck")
+    batch = scoring_job(spark, f"{folder}/koi_cumulative.parquet", f"{folder}/koi_deliveries.parquet",
+                        f"{scratch}/model", f"{scratch}/batch_scores")
+    assert batch.count() > 0
+    assert rows_of(streamed.collect()) == rows_of(batch.collect())
+    assert batch.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+
+    scores = spark.read.parquet(f"{folder}/koi_scores.parquet")
+    land(f"{folder}/koi_scores.parquet", f"{scratch}/sc", 2, 0, 2)
+    outcomes = jobs.model_outcomes_stream(stream_parquet(spark, f"{scratch}/sc", scores.schema, glob="*.parquet"),
+                                          f"{scratch}/outcomes", f"{scratch}/outcomes_ck")
+    assert rows_of(outcomes.collect()) == rows_of(metrics.outcome_counts(scores, ["model_name"]).collect())
