@@ -252,3 +252,15 @@ def evaluation_summary(df: DataFrame, by: Sequence[str], score: str = "raw_margi
         _balanced(F.col("tp"), F.col("fn"), F.col("tn"), F.col("fp")).alias("balanced"),
         F.try_divide((F.col("tn") + F.col("tp")).cast("double"), F.col("n")).alias("accuracy"),
         *_regression_columns())
+
+
+def calibration_table(df: DataFrame, by: Sequence[str] = (), probability: str = "probability",
+                      label: str = "label", bins: int = 10) -> DataFrame:
+    """Per group and probability bin (``bins`` equal-width bins over [0, 1],
+    1.0 in the last): ``n_rows``, ``mean_probability`` and ``observed_rate``,
+    the share of label-1.0 rows.  A calibrated model has the two rates close
+    in every bin.  One aggregate with map-side combine."""
+    b = F.least(F.floor(F.col(probability) * bins), F.lit(bins - 1)).cast("int")
+    return (labelled(df, label).groupBy(*by, b.alias("bin"))
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.avg(probability).alias("mean_probability"),
+                 F.avg(label).alias("observed_rate")))

@@ -80,6 +80,12 @@ def misclassified_candidates(spark: SparkSession, folder: str, model: str = "las
         KEY, "kepoi_name", LABEL, "label", "prediction", "probability", "koi_score", "koi_ror")
 
 
+def model_calibration_table(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
+    """Per model and probability decile: rows, mean stored probability and the
+    observed share of confirmed labels."""
+    return metrics.calibration_table(_scores(spark, folder), [MODEL], "probability", "label", bins)
+
+
 def model_evaluation_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every stored model's confusion cells, ROC area, balanced accuracy,
     accuracy and regression-style errors, written to ``out`` as one table
@@ -168,7 +174,13 @@ FROM (SELECT model_name, max(reg_param) AS reg_param, count(*)::BIGINT AS n, {_C
 JOIN ({ROC_AUC_SQL}) r USING (model_name)
 JOIN ({REGRESSION_METRICS_SQL}) e USING (model_name)"""
 
+MODEL_CALIBRATION_TABLE_SQL = f"""
+SELECT model_name, least(floor(probability * 10), 9)::INTEGER AS bin, count(*)::BIGINT AS n_rows,
+       avg(probability) AS mean_probability, avg(label) AS observed_rate
+FROM {_LABELLED} s GROUP BY model_name, least(floor(probability * 10), 9)"""
+
 REFERENCE_SQL = {
+    "model_calibration_table": MODEL_CALIBRATION_TABLE_SQL,
     "confusion_matrix": CONFUSION_MATRIX_SQL,
     "outcome_counts": OUTCOME_COUNTS_SQL,
     "streaming_model_outcomes": OUTCOME_COUNTS_SQL,
