@@ -20,30 +20,37 @@ def _scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored score rows per model, true label and predicted label; empty cells are absent."""
     return metrics.confusion_matrix(_scores(spark, folder), [MODEL])
 
 
 def outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model: total, correct and wrong predictions and the four confusion cells."""
     return metrics.outcome_counts(_scores(spark, folder), [MODEL])
 
 
 def outcome_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model: share of correct (accuracy) and wrong (error rate) predictions."""
     return metrics.outcome_rates(_scores(spark, folder), [MODEL])
 
 
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model: mse, mae, rmse, r2 and explained variance of prediction against label."""
     return metrics.regression_metrics(_scores(spark, folder), [MODEL])
 
 
 def hard_label_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model: ROC area of the 0/1 predictions, i.e. balanced accuracy."""
     return metrics.hard_label_auc(_scores(spark, folder), [MODEL])
 
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model: positives, negatives and the exact ROC area of the stored margin."""
     return metrics.roc_auc(_scores(spark, folder), "raw_margin", [MODEL])
 
 
 def approx_roc_auc(spark: SparkSession, folder: str, bins: int = 1000) -> DataFrame:
+    """Per model: ROC area of the stored margin over at most ``bins`` thresholds."""
     return metrics.approx_roc_auc(_scores(spark, folder), "raw_margin", [MODEL], bins=bins)
 
 
