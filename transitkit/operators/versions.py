@@ -71,3 +71,26 @@ def disposition_changes(raw: DataFrame, deliveries: DataFrame, key: str = KEY, l
                     F.col("first.r").alias("first_release"),
                     F.col("latest.d").alias("latest_disposition"),
                     F.col("latest.r").alias("latest_release")))
+
+
+def settle_lag(raw: DataFrame, deliveries: DataFrame, classes: tuple[str, ...], key: str = KEY,
+               label: str = LABEL, release: str = RELEASE, updated: str = UPDATED) -> DataFrame:
+    """Per release in which candidates first reached a class in ``classes``:
+    ``release, n_candidates, avg_lag_days, max_lag_days``, the lag being whole
+    days from a candidate's first version to its first settled version.
+
+    One aggregate per candidate (the earliest version, and the earliest
+    settled version), pre-aggregated in every task, then one per release.
+    Candidates never settled are left out.
+    """
+    dated = with_version_order(raw, deliveries)
+    version = F.struct(*[F.col(c) for c in ORDER_COLUMNS], F.col(release).alias("r"))
+    settled = F.col(label).isin(list(classes))
+    ends = dated.groupBy(key).agg(F.min(version).alias("first"),
+                                  F.min(F.when(settled, version)).alias("settled"))
+    lags = ends.where(F.col("settled").isNotNull()).select(
+        F.col("settled.r").alias("release"),
+        F.datediff(F.to_date(F.col("settled._o_updated")), F.to_date(F.col("first._o_updated"))).alias("lag"))
+    return lags.groupBy("release").agg(
+        F.count(F.lit(1)).alias("n_candidates"), F.avg("lag").alias("avg_lag_days"),
+        F.max("lag").alias("max_lag_days"))

@@ -155,6 +155,13 @@ def release_summary(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.release_summary(raw, deliveries, current)
 
 
+def vetting_lag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per release where candidates first became settled: how many, and the
+    average and longest wait in days since each one's first delivery."""
+    raw = _raw(spark, folder).select(KEY, LABEL, RELEASE, "updated_at")
+    return versions.settle_lag(raw, _deliveries(spark, folder), SETTLED_CLASSES)
+
+
 def catalogue_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Raw rows the cleaning job cannot label or bound correctly, one row per
     failed check.  Writes the quarantined rows to ``out/rows`` and the count
@@ -260,7 +267,25 @@ FROM koi_deliveries d
 LEFT JOIN per p ON p.koi_tce_delivname = d.delivname
 LEFT JOIN cur c ON c.koi_tce_delivname = d.delivname"""
 
+VETTING_LAG_REPORT_SQL = f"""
+WITH v AS (
+  SELECT k.rowid, k.updated_at, k.koi_tce_delivname, ({_SETTLED}) AS settled,
+         row_number() OVER (PARTITION BY k.rowid ORDER BY k.updated_at, d.released NULLS FIRST,
+                                                          k.koi_tce_delivname) AS a
+  FROM koi_cumulative k LEFT JOIN koi_deliveries d ON d.delivname = k.koi_tce_delivname),
+s AS (
+  SELECT *, row_number() OVER (PARTITION BY rowid ORDER BY updated_at, d_rel NULLS FIRST, koi_tce_delivname) AS b
+  FROM (SELECT v.*, d.released AS d_rel FROM v LEFT JOIN koi_deliveries d ON d.delivname = v.koi_tce_delivname)
+  WHERE settled)
+SELECT s.koi_tce_delivname AS release, count(*)::BIGINT AS n_candidates,
+       avg(datediff('day', f.updated_at::DATE, s.updated_at::DATE)) AS avg_lag_days,
+       max(datediff('day', f.updated_at::DATE, s.updated_at::DATE))::INTEGER AS max_lag_days
+FROM s JOIN v f ON f.rowid = s.rowid AND f.a = 1
+WHERE s.b = 1
+GROUP BY s.koi_tce_delivname"""
+
 REFERENCE_SQL = {
+    "vetting_lag_report": VETTING_LAG_REPORT_SQL,
     "release_summary": RELEASE_SUMMARY_SQL,
     "catalogue_parquet_read": CATALOGUE_ROWS_SQL,
     "catalogue_csv_read": CATALOGUE_ROWS_SQL,
