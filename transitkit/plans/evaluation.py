@@ -9,7 +9,7 @@ from transitkit.operators import metrics
 from transitkit.operators.filtering import filter_outcome
 from transitkit.operators.versions import latest_by_key, latest_versions
 from transitkit.session import run_folder
-from transitkit.sources.tables import CATALOGUE, DELIVERIES, KEY, LABEL, SCORES, read_table
+from transitkit.sources.tables import CATALOGUE, DELIVERIES, KEY, LABEL, SCORES, SETTLED_CLASSES, read_table
 
 MODEL = "model_name"
 
@@ -93,6 +93,28 @@ def model_calibration_table(spark: SparkSession, folder: str, bins: int = 10) ->
     return metrics.calibration_table(_scores(spark, folder), [MODEL], "probability", "label", bins)
 
 
+def score_drift_by_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model and release of each candidate's current version: stored score
+    rows of candidates that are now settled, how many predictions disagree
+    with the current class (CONFIRMED is 1.0), and that share.  Shows which
+    stored models the latest deliveries have overtaken.
+
+    Only catalogue rows of scored candidates are reduced to current versions
+    (a semi-join first); the scores are then joined on the key."""
+    scores = read_table(spark, folder, SCORES).select(MODEL, KEY, "prediction")
+    raw = read_table(spark, folder, CATALOGUE).select(KEY, LABEL, "koi_tce_delivname", "updated_at")
+    scored_raw = raw.join(scores.select(KEY).distinct(), on=KEY, how="left_semi")
+    current = (latest_versions(scored_raw, read_table(spark, folder, DELIVERIES))
+               .where(F.col(LABEL).isin(*SETTLED_CLASSES))
+               .select(KEY, F.col("koi_tce_delivname").alias("release"),
+                       F.when(F.col(LABEL) == "CONFIRMED", 1.0).otherwise(0.0).alias("_now")))
+    joined = scores.join(current, on=KEY, how="inner")
+    return joined.groupBy(MODEL, "release").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("prediction") != F.col("_now")).alias("n_disagree")).withColumn(
+        "disagree_share", F.col("n_disagree") / F.col("n_rows"))
+
+
 def model_evaluation_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every stored model's confusion cells, ROC area, balanced accuracy,
     accuracy and regression-style errors, written to ``out`` as one table
@@ -186,7 +208,21 @@ SELECT model_name, least(floor(probability * 10), 9)::INTEGER AS bin, count(*)::
        avg(probability) AS mean_probability, avg(label) AS observed_rate
 FROM {_LABELLED} s GROUP BY model_name, least(floor(probability * 10), 9)"""
 
+SCORE_DRIFT_BY_RELEASE_SQL = """
+WITH cur AS (
+  SELECT rowid, koi_tce_delivname AS release, CASE WHEN koi_disposition = 'CONFIRMED' THEN 1.0 ELSE 0.0 END AS now
+  FROM (SELECT k.*, row_number() OVER (PARTITION BY k.rowid
+                                       ORDER BY k.updated_at DESC, d.released DESC NULLS LAST) AS rn
+        FROM koi_cumulative k LEFT JOIN koi_deliveries d ON d.delivname = k.koi_tce_delivname)
+  WHERE rn = 1 AND koi_disposition IN ('CONFIRMED', 'FALSE POSITIVE'))
+SELECT s.model_name, c.release, count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE s.prediction <> c.now)::BIGINT AS n_disagree,
+       count(*) FILTER (WHERE s.prediction <> c.now) / count(*) AS disagree_share
+FROM koi_scores s JOIN cur c USING (rowid)
+GROUP BY s.model_name, c.release"""
+
 REFERENCE_SQL = {
+    "score_drift_by_release": SCORE_DRIFT_BY_RELEASE_SQL,
     "model_calibration_table": MODEL_CALIBRATION_TABLE_SQL,
     "confusion_matrix": CONFUSION_MATRIX_SQL,
     "outcome_counts": OUTCOME_COUNTS_SQL,
