@@ -43,6 +43,11 @@ def test_streams_resume_and_match_batch(spark, data_root, scratch):
     assert rows_of(latest.collect()) == rows_of(versions.latest_versions(raw, deliveries).collect())
     batch_clean = cleaning.clean_catalogue(raw, deliveries, columns=columns)
     assert rows_of(clean.collect()) == rows_of(batch_clean.collect())
+    from pyspark.sql import functions as F
+    settled = F.col("koi_disposition").isin("CONFIRMED", "FALSE POSITIVE")
+    by_day = raw.groupBy(F.to_date("updated_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(settled).alias("n_settled"))
+    assert rows_of(days.collect()) == rows_of(by_day.collect())
     assert sum(r.n_rows for r in days.collect()) == raw.count()
 
 
