@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitkit.operators.joins import with_release_dates
@@ -94,3 +94,25 @@ def settle_lag(raw: DataFrame, deliveries: DataFrame, classes: tuple[str, ...],
     return lags.groupBy("release").agg(
         F.count(F.lit(1)).alias("n_candidates"), F.avg("lag").alias("avg_lag_days"),
         F.max("lag").alias("max_lag_days"))
+
+
+def version_history(raw: DataFrame, deliveries: DataFrame, key: str = KEY, label: str = LABEL,
+                    release: str = RELEASE, updated: str = UPDATED) -> DataFrame:
+    """Every distinct version of every candidate, in order: ``key, version``
+    (1-based), release, release date, update time, disposition, the previous
+    version's disposition and whether it ``changed``.
+
+    Copies collapse first (a distinct, pre-aggregated in every task).  Rows
+    alike in key and release are copies, so a candidate keeps at most one
+    version per release and the window per candidate holds at most as many
+    rows as there are releases, however many rows the candidate has.
+    """
+    dated = with_release_dates(raw.select(key, release, updated, label), deliveries).distinct()
+    order = Window.partitionBy(key).orderBy(F.col(updated).asc(), F.col("released").asc_nulls_first(),
+                                            F.col(release).asc())
+    number = F.row_number().over(order)
+    previous = F.lag(label).over(order)
+    return dated.select(
+        key, number.cast("int").alias("version"), release, "released", updated, label,
+        previous.alias("previous_disposition"),
+        ((number > 1) & ~F.col(label).eqNullSafe(previous)).alias("changed"))

@@ -155,6 +155,12 @@ def release_summary(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.release_summary(raw, deliveries, current)
 
 
+def candidate_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct version of every candidate in order, with the previous
+    disposition and whether it changed: the audit trail reviewers follow."""
+    return versions.version_history(_raw(spark, folder), _deliveries(spark, folder))
+
+
 def vetting_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per release where candidates first became settled: how many, and the
     average and longest wait in days since each one's first delivery."""
@@ -284,7 +290,18 @@ FROM s JOIN v f ON f.rowid = s.rowid AND f.a = 1
 WHERE s.b = 1
 GROUP BY s.koi_tce_delivname"""
 
+CANDIDATE_HISTORY_SQL = """
+WITH v AS (
+  SELECT DISTINCT k.rowid, k.koi_tce_delivname, d.released, k.updated_at, k.koi_disposition
+  FROM koi_cumulative k LEFT JOIN koi_deliveries d ON d.delivname = k.koi_tce_delivname)
+SELECT rowid, (row_number() OVER w)::INTEGER AS version, koi_tce_delivname, released, updated_at, koi_disposition,
+       lag(koi_disposition) OVER w AS previous_disposition,
+       (row_number() OVER w > 1 AND koi_disposition IS DISTINCT FROM lag(koi_disposition) OVER w) AS changed
+FROM v
+WINDOW w AS (PARTITION BY rowid ORDER BY updated_at, released NULLS FIRST, koi_tce_delivname)"""
+
 REFERENCE_SQL = {
+    "candidate_history": CANDIDATE_HISTORY_SQL,
     "vetting_lag_report": VETTING_LAG_REPORT_SQL,
     "release_summary": RELEASE_SUMMARY_SQL,
     "catalogue_parquet_read": CATALOGUE_ROWS_SQL,
