@@ -219,3 +219,21 @@ def release_summary(raw: DataFrame, deliveries: DataFrame, current: DataFrame, r
         (F.coalesce("n_rows", zero) - F.coalesce("n_candidates", zero)).alias("n_repeated_rows"),
         F.coalesce("n_settled_rows", zero).alias("n_settled_rows"),
         F.coalesce(F.col("n_current").cast("bigint"), zero).alias("n_current"))
+
+
+def feature_moments_by_group(df: DataFrame, columns: list[str], group: str) -> DataFrame:
+    """Per ``group`` value and column: ``n_values`` (non-missing), ``mean`` and
+    ``stddev`` (sample), NULL and NaN left out.  One aggregate over all
+    columns, pre-aggregated per task, then one row per (group, column)."""
+    def present(c: str) -> Column:
+        col = F.col(f"`{c}`").cast("double")
+        return F.when(~F.isnan(col), col)
+    aggs = []
+    for i, c in enumerate(columns):
+        aggs += [F.count(present(c)).alias(f"n{i}"), F.avg(present(c)).alias(f"m{i}"),
+                 F.stddev_samp(present(c)).alias(f"s{i}")]
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n_values"), F.col(f"m{i}").alias("mean"),
+                 F.col(f"s{i}").alias("stddev"))
+        for i, c in enumerate(columns)]))
+    return df.groupBy(group).agg(*aggs).select(group, cells.alias("c")).select(group, "c.*")

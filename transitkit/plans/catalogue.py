@@ -161,6 +161,17 @@ def candidate_history(spark: SparkSession, folder: str) -> DataFrame:
     return versions.version_history(_raw(spark, folder), _deliveries(spark, folder))
 
 
+def feature_drift_by_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Per release and kept measurement column, over the settled rows that
+    release delivered: values present, their mean and standard deviation.
+    A shift between releases flags processing changes before retraining."""
+    raw = _raw(spark, folder)
+    deliveries = _deliveries(spark, folder)
+    columns = cleaning.cleaned_feature_columns(raw, deliveries)
+    settled = filter_classes(raw.select(RELEASE, LABEL, *columns), LABEL, SETTLED_CLASSES)
+    return profiling.feature_moments_by_group(settled, columns, RELEASE)
+
+
 def vetting_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per release where candidates first became settled: how many, and the
     average and longest wait in days since each one's first delivery."""

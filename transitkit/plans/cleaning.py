@@ -116,7 +116,18 @@ FEATURE_MISSING_RATES_SQL = "\nUNION ALL\n".join(
     f"FROM ({_CURRENT_SETTLED}) GROUP BY koi_disposition"
     for c, k in KEPT_COLUMNS_ON_GIVEN_TABLES)
 
+def _present(c: str, kind: str) -> str:
+    return f"CASE WHEN NOT isnan({c}) THEN {c} END" if kind == "double" else f"{c}::DOUBLE"
+
+
+FEATURE_DRIFT_BY_RELEASE_SQL = "\nUNION ALL\n".join(
+    f"SELECT koi_tce_delivname, '{c}' AS column_name, count({_present(c, k)})::BIGINT AS n_values, "
+    f"avg({_present(c, k)}) AS mean, stddev_samp({_present(c, k)}) AS stddev "
+    f"FROM koi_cumulative WHERE koi_disposition IN ('CONFIRMED', 'FALSE POSITIVE') GROUP BY koi_tce_delivname"
+    for c, k in KEPT_COLUMNS_ON_GIVEN_TABLES)
+
 REFERENCE_SQL = {
+    "feature_drift_by_release": FEATURE_DRIFT_BY_RELEASE_SQL,
     "feature_missing_rates": FEATURE_MISSING_RATES_SQL,
     "catalogue_cleaning_job": CLEANED_CATALOGUE_SQL,
     "cleaned_csv_write": CLEANED_CATALOGUE_SQL,
