@@ -172,6 +172,22 @@ def feature_drift_by_release(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.feature_moments_by_group(settled, columns, RELEASE)
 
 
+def stellar_parameter_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per host star: current candidates, how many lack stellar values
+    (temperature, gravity or radius) and how many lack a magnitude, to pick
+    stars for follow-up observation.  Candidates are reduced to their current
+    version first; both aggregates pre-aggregate per task, so the star
+    holding most candidates is no single hot task."""
+    stellar = ("koi_steff", "koi_slogg", "koi_srad")
+    raw = _raw(spark, folder).select(KEY, "kepid", *stellar, "koi_kepmag", RELEASE, "updated_at")
+    current = versions.latest_versions(raw, _deliveries(spark, folder))
+    lacks_stellar = F.greatest(*[F.col(c).isNull() for c in stellar])
+    return current.groupBy("kepid").agg(
+        F.count(F.lit(1)).alias("n_candidates"),
+        F.count_if(lacks_stellar).alias("n_missing_stellar"),
+        F.count_if(F.col("koi_kepmag").isNull() | F.isnan("koi_kepmag")).alias("n_missing_magnitude"))
+
+
 def vetting_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per release where candidates first became settled: how many, and the
     average and longest wait in days since each one's first delivery."""
@@ -311,7 +327,14 @@ SELECT rowid, (row_number() OVER w)::INTEGER AS version, koi_tce_delivname, rele
 FROM v
 WINDOW w AS (PARTITION BY rowid ORDER BY updated_at, released NULLS FIRST, koi_tce_delivname)"""
 
+STELLAR_PARAMETER_GAPS_SQL = f"""
+SELECT kepid, count(*)::BIGINT AS n_candidates,
+       count(*) FILTER (WHERE koi_steff IS NULL OR koi_slogg IS NULL OR koi_srad IS NULL)::BIGINT AS n_missing_stellar,
+       count(*) FILTER (WHERE koi_kepmag IS NULL OR isnan(koi_kepmag))::BIGINT AS n_missing_magnitude
+FROM ({LATEST_CANDIDATE_VERSIONS_SQL}) GROUP BY kepid"""
+
 REFERENCE_SQL = {
+    "stellar_parameter_gaps": STELLAR_PARAMETER_GAPS_SQL,
     "candidate_history": CANDIDATE_HISTORY_SQL,
     "vetting_lag_report": VETTING_LAG_REPORT_SQL,
     "release_summary": RELEASE_SUMMARY_SQL,
