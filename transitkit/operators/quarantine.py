@@ -20,7 +20,9 @@ def quarantine(raw: DataFrame, key: str = KEY, release: str = RELEASE, label: st
     """One row per raw row and failed check: ``key, release, reason, raw_disposition``.
 
     Row checks (NULL label, a label that is not exactly a known disposition,
-    a positive lower error) are a projection and need no shuffle.  Repeats
+    a positive lower error) are a projection and need no shuffle.  As in
+    Spark SQL ordering, NaN counts as greater than any number, so a NaN
+    lower error is set aside too.  Repeats
     are found by grouping whole rows, which collapses copies in each task
     before the shuffle; each copy after the first yields one row.
     """
