@@ -3,16 +3,15 @@ import os
 import duckdb
 import pytest
 
-from transitkit.session import build_session, shared_folder
+from transitkit.session import build_session
 
 TABLES = ("koi_cumulative", "koi_deliveries", "koi_scores", "note_lines")
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", shuffle_partitions=8)
-    shared_folder(session)
-    yield session
+def spark(tmp_path_factory):
+    warehouse = str(tmp_path_factory.mktemp("warehouse"))
+    yield build_session("local[*]", shuffle_partitions=8, config={"spark.sql.warehouse.dir": warehouse})
 
 
 @pytest.fixture(scope="session")

@@ -12,6 +12,7 @@ from transitkit.functions.columns import is_numeric_type, radius_bound, zero_if_
 from transitkit.operators.filtering import filter_classes
 from transitkit.operators.projection import drop_columns
 from transitkit.operators.versions import latest_versions
+from transitkit.session import store
 from transitkit.sources.tables import KEY, LABEL, SETTLED_CLASSES
 
 # Identifier, provenance, date and label-leaking columns removed before
@@ -135,14 +136,14 @@ def clean_catalogue(raw: DataFrame, deliveries: DataFrame, columns: Sequence[str
     label table back on the key only reorders columns and is done as a
     projection.
 
-    With ``materialize`` the settled rows are checkpointed to the shared
-    folder before the constant-column pass, so the version reduction runs
+    With ``materialize`` the settled rows are stored in the shared folder
+    before the constant-column pass, so the version reduction runs
     once and the lineage is cut.
     """
     narrowed = feature_candidates(latest_versions(raw, deliveries, key), drop, key, label)
     if columns is None:
         if materialize:
-            narrowed = narrowed.checkpoint(eager=True)
+            narrowed = store(narrowed, "settled_candidates")
         columns = kept_columns(narrowed, key, label)
     return cleaned_rows(narrowed, columns, key, label)
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitkit.operators.joins import bounded_broadcast
-from transitkit.session import shared_folder
+from transitkit.session import store
 
 
 def _pos(label: str) -> Column:
@@ -147,16 +147,15 @@ def _auc_from_counts(pairs: DataFrame, by: list[str], score: str) -> DataFrame:
     The prefix sum of negatives below each score is split in two: within a
     range partition (a window over that partition's rows of one group) and
     across partitions (offsets from a table of one row per partition and
-    group, so its size is bounded by partitions + groups).  The checkpoint
-    runs one job when the plan is built.
+    group, so its size is bounded by partitions + groups).  Storing the
+    ranges runs one job when the plan is built.
     """
     spark = pairs.sparkSession
-    shared_folder(spark)
     n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range ids come from sampled bounds; both branches below must see the
-    # same ids, so the ranged table is written once to the checkpoint folder.
-    ranged = pairs.repartitionByRange(n_ranges, *[F.col(c) for c in by], F.col(score)) \
-                  .withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    # same ids, so the ranged table is stored once.
+    ranged = store(pairs.repartitionByRange(n_ranges, *[F.col(c) for c in by], F.col(score))
+                   .withColumn("_range", F.spark_partition_id()), "score_ranges")
     within = Window.partitionBy("_range", *by).orderBy(score) \
                    .rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_below_here", F.coalesce(F.sum("neg").over(within), F.lit(0)))

@@ -11,7 +11,7 @@ from transitkit.operators import cleaning, profiling, projection, quarantine as
 from transitkit.operators.filtering import filter_classes
 from transitkit.operators.joins import join_labels, split_features_labels
 from transitkit.plans.sqlbuild import filled as _filled, quoted as _quoted
-from transitkit.session import run_folder
+from transitkit.session import run_folder, store
 from transitkit.sources.tables import (
     CATALOGUE, CATALOGUE_COLUMNS as _COLUMNS, DELIVERIES, KEY, LABEL, RELEASE, SETTLED_CLASSES, read_table,
 )
@@ -142,7 +142,7 @@ def feature_missing_rates(spark: SparkSession, folder: str) -> DataFrame:
     were missing (NULL or NaN) before cleaning fills them with 0: the share
     of each feature the fill invents."""
     latest = versions.latest_versions(_raw(spark, folder), _deliveries(spark, folder))
-    narrowed = cleaning.feature_candidates(latest).checkpoint(eager=True)
+    narrowed = store(cleaning.feature_candidates(latest), "settled_candidates")
     return profiling.missing_by_group(narrowed, cleaning.kept_columns(narrowed), LABEL)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from transitkit.operators import cleaning, features, metrics, modeling
 from transitkit.operators.versions import latest_versions
 from transitkit.plans.cleaning import cleaned_catalogue
-from transitkit.session import run_folder, shared_folder
+from transitkit.session import run_folder, store
 from transitkit.sources.models import load_model, save_model
 from transitkit.sources.tables import CATALOGUE, DELIVERIES, KEY, LABEL, OPEN_CLASS, read_table
 
@@ -193,15 +193,14 @@ def random_split_training_job(spark: SparkSession, folder: str, out: str | None
     a 70/30 tuning hold-out inside training with ``tuning_seed``, tuned by
     ``TrainValidationSplit`` on exact (unbinned) ROC area.  Random splits
     depend on partitioning and row order, so the prepared rows are
-    checkpointed first."""
+    stored first."""
     out = out or run_folder(spark, "random_split_training_job")
     cleaned = cleaned_catalogue(spark, folder)
     names = features.feature_columns(cleaned, (KEY, LABEL))
     prepared, rows = modeling.prepare(cleaned, names, LABEL)
-    # a reliable checkpoint, not a cache: a recomputed partition must sample
+    # stored, not cached: a recomputed partition must sample
     # exactly as before, or training and test rows could overlap
-    shared_folder(spark)
-    rows = rows.select(KEY, "features", "label").checkpoint(eager=True)
+    rows = store(rows.select(KEY, "features", "label"), "random_split_rows")
     train, test = rows.randomSplit([0.9, 0.1], seed)
     estimator = modeling.lasso()
     grid = ParamGridBuilder().addGrid(estimator.regParam, modeling.penalty_grid()).build()
