@@ -201,7 +201,7 @@ def read_archives(index: DataFrame) -> DataFrame:
     """``page_id, payload_bytes, payload_digest, record_type, refers_to`` of
     every record in the indexed archives."""
     paths = index.select("path").distinct()
-    found = paths.repartition(max(1, paths.count()), "path").mapInArrow(
+    found = paths.repartition(max(1, paths.count())).mapInArrow(
         _read, "_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint")
     return found.select(shown_id().alias("page_id"), "payload_bytes", "payload_digest", "record_type", shown_id("refers_to").alias("refers_to"))
 
