@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitkit.llm.labelled import held_out, training_sample
-from transitkit.llm.rows import read_documents
+from transitkit.llm.rows import kept_in_process, read_documents
 
 FEATURES = 1 << 15
 #: Documents per grade that the model learns from.
@@ -34,7 +34,7 @@ class HashedText(dict):
     """Feature numbers of words, remembered for up to ``limit`` words: the word
     itself in the upper half, its shape (case, digits, marks) in the lower."""
 
-    limit = 400_000
+    limit = 200_000
 
     def __missing__(self, word: str) -> int:
         shape = word[:40]
@@ -129,14 +129,12 @@ def fit(sample: DataFrame) -> OrdinalModel:
     return fit_ordinal(texts, np.array(labels, dtype=np.int64))
 
 
-_hashed = HashedText()
-
-
 def grade(model: OrdinalModel) -> Column:
     """Struct of the expected ``grade`` of the column ``text`` and its ``tails``."""
     @F.pandas_udf("grade double, tails array<double>")
     def graded(texts: pd.Series) -> pd.DataFrame:
-        place = np.array([float(model.weights[at] @ value) for at, value in map(_hashed.features, texts)])
+        hashed = kept_in_process("hashed text", HashedText)
+        place = np.array([float(model.weights[at] @ value) for at, value in map(hashed.features, texts)])
         tails = model.tails(place)
         return pd.DataFrame({"grade": model.grades[0] + tails @ np.diff(model.grades), "tails": list(tails)})
     return graded(F.coalesce("text", F.lit("")))

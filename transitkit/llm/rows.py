@@ -7,7 +7,8 @@ id are different documents.  A NULL id sorts before all others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,3 +61,16 @@ def text_slices(batch: pa.RecordBatch, max_bytes: int = 4 << 20) -> Iterator[pa.
 def text_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     """The column's texts in UTF-8; NULL is empty."""
     return [x or b"" for x in batch.column(batch.schema.get_field_index(column)).cast(pa.binary()).to_pylist()]
+
+
+_kept: dict[str, Any] = {}
+
+
+def kept_in_process(name: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` gives, kept for later tasks of this Python process until
+    something of another name is needed: operators run one after another, and
+    only the running one's memory should be taken."""
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = make()
+    return _kept[name]

@@ -18,6 +18,8 @@ from array import array
 
 from tokenizers import Tokenizer
 
+from transitkit.llm.rows import kept_in_process
+
 _PIECES = re.compile(r"\s*\S+|\s+$")
 _UNSURE = re.compile("[\x1c-\x1f]")
 _SPACE = re.compile(r"\s")
@@ -91,14 +93,9 @@ class TokenIds:
         return b"".join(map(self.pieces.__getitem__, _PIECES.findall(text)))
 
 
-_loaded: dict[str, TokenIds] = {}
-
-
 def token_ids(path: str) -> TokenIds:
     """The encoder for a tokenizer file, kept for later tasks of the process."""
-    if path not in _loaded:
-        _loaded[path] = TokenIds(path)
-    return _loaded[path]
+    return kept_in_process(f"tokens {path}", lambda: TokenIds(path))
 
 
 def tokenizer_file(name: str) -> str:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitkit.llm.labelled import held_out, training_sample
-from transitkit.llm.rows import read_documents, text_slices
+from transitkit.llm.rows import kept_in_process, read_documents, text_slices
 
 THRESHOLD = 0.7
 #: Documents per label value that the model learns from.
@@ -119,7 +119,7 @@ class Trie:
         return list(found.items()) if found else []
 
     def _first_time(self, word: str) -> list[tuple[str, int]]:
-        if len(self.states) > 200_000:                     # begin again rather than grow on
+        if len(self.states) > 20_000:                     # begin again rather than grow on
             self.numbers, self.states, self.steps, self.accepts = {}, [], [], []
             self.dead, self.start = self._state({}), self._state({0: 0})
         state = self.start
@@ -138,19 +138,13 @@ class ToxicityModel:
 
     def matcher(self) -> Matcher:
         """The model's matcher, kept for later tasks of the process."""
-        if self.name not in _matchers:
-            _matchers.clear()
-            _matchers[self.name] = Matcher(self)
-        return _matchers[self.name]
-
-
-_matchers: dict[str, Matcher] = {}
+        return kept_in_process(f"toxicity {self.name}", lambda: Matcher(self))
 
 
 class Matcher(dict):
     """What each word, as written, is worth; remembered for up to ``limit`` words."""
 
-    limit = 500_000
+    limit = 100_000
 
     def __init__(self, model: ToxicityModel):
         super().__init__()
