@@ -89,6 +89,12 @@ def test_approx_auc_within_error(spark):
     assert approx["const"] == 0.5
 
 
+def test_approx_auc_with_one_far_score(spark):
+    rows = [(float(i >= 500), i / 1000) for i in range(1000)] + [(1.0, 1e12)]
+    df = spark.createDataFrame(rows, "label double, score double")
+    assert abs(metrics.approx_roc_auc(df, "score").first().auc_approx - 1.0) <= 0.01
+
+
 def test_best_first_max_prefers_smallest_penalty(spark):
     df = spark.createDataFrame([(0.1, 0.91234), (0.01, 0.91236), (1.0, 0.5)], "reg double, auc double")
     best = [r.reg for r in metrics.best_first_max(df, "auc", "reg").collect() if r.best]

@@ -13,7 +13,7 @@ from transitkit.operators.filtering import filter_classes
 from transitkit.operators.projection import drop_columns
 from transitkit.operators.versions import latest_versions
 from transitkit.session import store
-from transitkit.sources.tables import KEY, LABEL, SETTLED_CLASSES
+from transitkit.sources.tables import KEY, LABEL, RELEASE, SETTLED_CLASSES, UPDATED
 
 # Identifier, provenance, date and label-leaking columns removed before
 # training, matched by name ignoring case.
@@ -117,6 +117,15 @@ def feature_candidates(latest: DataFrame, drop: Iterable[str] = CATALOGUE_DROP,
     return drop_columns(filter_classes(latest, label, SETTLED_CLASSES), drop)
 
 
+def current_features(raw: DataFrame, deliveries: DataFrame, drop: Iterable[str] = CATALOGUE_DROP,
+                     key: str = KEY, label: str = LABEL) -> DataFrame:
+    """:func:`feature_candidates` of the raw catalogue.  Only columns that order
+    the versions or stay are read: long comments and paths are not shuffled."""
+    needed = {RELEASE, UPDATED}
+    narrow = drop_columns(raw, [c for c in drop if c.lower() not in needed])
+    return feature_candidates(latest_versions(narrow, deliveries, key), drop, key, label)
+
+
 def kept_columns(narrowed: DataFrame, key: str = KEY, label: str = LABEL) -> list[str]:
     """The measurement columns that are not constant over ``narrowed``, in table order."""
     constant = {r.column_name for r in constant_columns(narrowed, exclude=(key, label)).collect()}
@@ -140,7 +149,7 @@ def clean_catalogue(raw: DataFrame, deliveries: DataFrame, columns: Sequence[str
     before the constant-column pass, so the version reduction runs
     once and the lineage is cut.
     """
-    narrowed = feature_candidates(latest_versions(raw, deliveries, key), drop, key, label)
+    narrowed = current_features(raw, deliveries, drop, key, label)
     if columns is None:
         if materialize:
             narrowed = store(narrowed, "settled_candidates")
@@ -152,4 +161,4 @@ def cleaned_feature_columns(raw: DataFrame, deliveries: DataFrame, drop: Iterabl
                             key: str = KEY, label: str = LABEL) -> list[str]:
     """The measurement columns cleaning keeps over the whole table, for jobs
     that clean batches or streams with a fixed column list."""
-    return kept_columns(feature_candidates(latest_versions(raw, deliveries, key), drop, key, label), key, label)
+    return kept_columns(current_features(raw, deliveries, drop, key, label), key, label)

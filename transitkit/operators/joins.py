@@ -7,19 +7,6 @@ from pyspark.sql import functions as F
 
 from transitkit.sources.tables import KEY, LABEL, RELEASE
 
-# Largest lookup table that is shipped to every executor instead of shuffled.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger table is returned
-    unmarked, so the join falls back to a shuffle (or to AQE's own choice).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def join_labels(features: DataFrame, labels: DataFrame, key: str = KEY) -> DataFrame:
     """Inner equi-join of a feature table and a label table on ``key``.
@@ -36,10 +23,10 @@ def with_release_dates(raw: DataFrame, deliveries: DataFrame, release_col: str =
     """Add each row's release date from the deliveries table (NULL when unknown).
 
     The deliveries table lists releases and grows by a handful of rows a
-    year; it is broadcast behind a size check.
+    year; Spark broadcasts it by its stored size.
     """
     dates = deliveries.select(F.col("delivname").alias("_release_name"), F.col("released").alias(out))
-    joined = raw.join(bounded_broadcast(dates), F.col(release_col) == F.col("_release_name"), "left")
+    joined = raw.join(dates, F.col(release_col) == F.col("_release_name"), "left")
     return joined.drop("_release_name")
 
 

@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitkit.operators.joins import bounded_broadcast
 from transitkit.session import store
 
 
@@ -163,9 +162,9 @@ def _auc_from_counts(pairs: DataFrame, by: list[str], score: str) -> DataFrame:
     earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = range_totals.select(*by, "_range",
                                   F.coalesce(F.sum("_range_neg").over(earlier), F.lit(0)).alias("_below_before"))
-    # offsets has at most ranges + groups rows: broadcast it behind a size check
-    # instead of shuffling the per-score rows again
-    joined = local.join(bounded_broadcast(offsets), on=[*by, "_range"], how="inner")
+    # at most ranges + groups rows; stored, so that Spark knows it is small and
+    # does not shuffle the per-score rows again
+    joined = local.join(store(offsets, "score_offsets"), on=[*by, "_range"], how="inner")
     wins = F.col("pos").cast("double") * (F.col("_below_before") + F.col("_below_here")
                                           + F.col("neg").cast("double") / 2)
     sums = joined.groupBy(*by).agg(F.sum("pos").cast("bigint").alias("n_pos"),
@@ -192,36 +191,26 @@ def roc_auc(df: DataFrame, score: str = "raw_margin", by: Sequence[str] = (), la
 
 
 def approx_roc_auc(df: DataFrame, score: str = "raw_margin", by: Sequence[str] = (), label: str = "label",
-                   bins: int = 1000, fine_bins: int = 1 << 16) -> DataFrame:
+                   bins: int = 1000) -> DataFrame:
     """Per group: ``auc_approx``, the ROC area over at most ``bins`` thresholds.
 
-    Scores are counted in ``fine_bins`` equal-width cells between each
-    group's minimum and maximum, then cells are merged into at most ``bins``
-    bins of about equal row count.  Pairs inside one bin count half, so the
-    error is at most half the share of positive-negative pairs sharing a
-    bin, about 1 / (2·bins) when no single cell holds more than 1/bins of
-    the rows.  Work after the first pass is bounded by groups × fine_bins
-    rows, however many rows are scored.  A group whose scores are all equal
-    gets exactly 0.5.
+    Thresholds are the group's approximate quantiles, so bins hold about
+    equally many rows however far apart the scores lie.  Pairs inside one bin
+    count half, so the error is at most half the share of positive-negative
+    pairs that share a bin without being tied.  Work after the two passes is
+    bounded by groups × bins.  A group whose scores are all equal gets 0.5.
     """
     df, by = _with_group(df, by)
     rows = labelled(df, label)
-    ranges = rows.groupBy(*by).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-    width = F.col("_hi") - F.col("_lo")
-    cell = F.when(width > 0, F.least(F.floor((F.col(score) - F.col("_lo")) / width * fine_bins),
-                                     F.lit(fine_bins - 1))).otherwise(F.lit(0)).cast("bigint")
-    # one row per group, broadcast behind a size check, so a group holding most
-    # of the rows is never a skewed shuffle join
-    cells = rows.join(bounded_broadcast(ranges), on=by, how="inner")
-    counted = (cells.groupBy(*by, cell.alias("_cell"))
-               .agg(F.sum(_pos(label)).alias("pos"), F.sum(_neg(label)).alias("neg")))
-    upto = Window.partitionBy(*by).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    total = Window.partitionBy(*by)
-    n = F.col("pos") + F.col("neg")
-    placed = counted.withColumn("_before", F.coalesce(F.sum(n).over(upto), F.lit(0))) \
-                    .withColumn("_all", F.sum(n).over(total))
-    binned = (placed.groupBy(*by, F.floor(F.col("_before") * bins / F.col("_all")).alias("_bin"))
-              .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
+    shares = [i / bins for i in range(1, bins)]
+    cuts = store(rows.groupBy(*by).agg(F.percentile_approx(score, shares, 10_000).alias("_cuts"))
+                 .withColumn("_cuts", F.array_distinct("_cuts")), "score_quantiles")
+    # the number of cuts below a score, by halving steps
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(bins.bit_length()))])
+    below = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get("_cuts", at + step - 1) < F.col(score), at + step).otherwise(at))
+    binned = (rows.join(cuts, on=by, how="inner").groupBy(*by, below.alias("_bin"))
+              .agg(F.sum(_pos(label)).alias("pos"), F.sum(_neg(label)).alias("neg")))
     result = _auc_from_counts(binned, by, "_bin")
     return _without_group(result.select(*by, F.col("auc").alias("auc_approx")))
 

@@ -26,6 +26,9 @@ from transitkit.operators.metrics import best_first_max, roc_auc
 from transitkit.sources.tables import LABEL
 
 TOL, MAX_ITER, THRESHOLD = 1e-5, 300, 0.5
+# Stricter stop for fits whose coefficients are reported: they then meet the
+# optimality conditions to 1e-3.
+REPORT_TOL = 1e-6
 
 
 def penalty_grid(low: float = -6.0, high: float = 0.0, step: float = 0.5) -> list[float]:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from transitkit.functions.columns import is_settled
-from transitkit.operators.joins import bounded_broadcast
 from transitkit.sources.tables import KEY, LABEL, RELEASE, SETTLED_CLASSES
 
 
@@ -90,37 +89,24 @@ def _normalised(df: DataFrame, c: str) -> Column:
     return col
 
 
-def approx_column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_column_profile(df: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per column: ``column_name, data_type, n_distinct_approx``.
 
-    Each value is hashed (after folding -0.0 into 0.0 and all NaNs together)
-    and the table is unpivoted to (column, hash) pairs; one HyperLogLog++
-    sketch per column, with relative standard deviation ``rsd``, is then
-    built by a grouped aggregate.  A sketch has a fixed size, so the cost does
-    not grow with the number of distinct values, and keeping one sketch per
-    group (rather than one per column in a single row) keeps the aggregation
-    buffer small for wide tables.  Columns with zero or one distinct
-    non-NULL value are reported exactly, from ``min <=> max`` and ``count``,
-    so constant-column detection stays exact.
+    One pass keeps a HyperLogLog sketch of ``2**lg_k`` registers per column
+    over hashed values (-0.0 and 0.0 are one value, and so are all NaNs), with
+    a relative standard error of about ``1 / sqrt(2**lg_k)``.  Columns with
+    zero or one distinct non-NULL value are reported exactly, so finding
+    constant columns stays exact.
     """
-    names = df.columns
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"),
-                 F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(_normalised(df, c))).alias("h"))
-        for i, c in enumerate(names)]))
-    sketches = (df.select(pairs.alias("t")).select("t.*")
-                .groupBy("i").agg(F.approx_count_distinct("h", rsd).alias("a")))
-    fields = {
+    sketch = lambda c: F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(_normalised(df, c)))
+    found = _items(df, df.columns, {
         "k": lambda c: F.min(F.col(f"`{c}`")).eqNullSafe(F.max(F.col(f"`{c}`"))),
         "v": lambda c: F.count(F.col(f"`{c}`")),
-    }
-    small = _items(df, names, fields)
-    index = df.sparkSession.createDataFrame(list(enumerate(names)), "i int, column_name string")
-    joined = small.join(index, on="column_name").join(sketches, on="i", how="left")
+        "a": lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(sketch(c), lg_k)),
+    })
     exact_small = F.when(F.col("v") == 0, F.lit(0)).when(F.col("k"), F.lit(1))
-    return joined.select("column_name", "data_type",
-                         F.coalesce(exact_small, F.greatest(F.col("a"), F.lit(2))).cast("bigint")
-                         .alias("n_distinct_approx"))
+    return found.select("column_name", "data_type",
+                        F.coalesce(exact_small, F.greatest(F.col("a"), F.lit(2))).cast("bigint").alias("n_distinct_approx"))
 
 
 def duplicate_key_report(df: DataFrame, key: str = KEY, version: str = RELEASE) -> DataFrame:
@@ -170,7 +156,7 @@ def release_class_balance(raw: DataFrame, deliveries: DataFrame, release: str =
     to the release list.
     """
     counts = raw.groupBy(release, label).agg(F.count(F.lit(1)).alias("n_rows"))
-    releases = bounded_broadcast(deliveries.select("delivname", "released"))
+    releases = deliveries.select("delivname", "released")
     joined = releases.join(counts, releases["delivname"] == counts[release], "left")
     return joined.select("delivname", "released", F.col(label),
                          F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"))
@@ -208,7 +194,7 @@ def release_summary(raw: DataFrame, deliveries: DataFrame, current: DataFrame, r
         F.sum("_n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("n_candidates"),
         F.sum("_s").cast("bigint").alias("n_settled_rows"))
     latest = current.groupBy(release).agg(F.count(F.lit(1)).alias("n_current"))
-    releases = bounded_broadcast(deliveries.select("delivname", "released"))
+    releases = deliveries.select("delivname", "released")
     joined = (releases.join(delivered, releases["delivname"] == delivered[release], "left").drop(release)
               .join(latest, F.col("delivname") == latest[release], "left").drop(release))
     zero = F.lit(0).cast("bigint")

@@ -97,9 +97,9 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.column_profile(_raw(spark, folder))
 
 
-def approx_column_profile(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct counts of every column, exact for 0 and 1."""
-    return profiling.approx_column_profile(_raw(spark, folder), rsd)
+    return profiling.approx_column_profile(_raw(spark, folder))
 
 
 def constant_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,8 +141,7 @@ def feature_missing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per kept measurement column and settled class, how many current rows
     were missing (NULL or NaN) before cleaning fills them with 0: the share
     of each feature the fill invents."""
-    latest = versions.latest_versions(_raw(spark, folder), _deliveries(spark, folder))
-    narrowed = store(cleaning.feature_candidates(latest), "settled_candidates")
+    narrowed = store(cleaning.current_features(_raw(spark, folder), _deliveries(spark, folder)), "settled_candidates")
     return profiling.missing_by_group(narrowed, cleaning.kept_columns(narrowed), LABEL)
 
 

@@ -34,7 +34,7 @@ def file_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return text.grouped_word_count(_notes(spark, folder), "file_path", "value")
 
 
-def approx_top_words(spark: SparkSession, folder: str, k: int = 20, capacity: int = 2000) -> DataFrame:
+def approx_top_words(spark: SparkSession, folder: str, k: int = 20, capacity: int = 10_000) -> DataFrame:
     """The ``k`` most frequent note words from bounded per-task summaries."""
     return text.approx_top_words(_notes(spark, folder), "value", k, capacity)
 

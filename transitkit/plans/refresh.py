@@ -35,7 +35,9 @@ SETTLED_FLAG = "_settled"
 def _ledger(spark: SparkSession, table: str) -> list[tuple[int, str]]:
     try:
         rows = spark.read.parquet(f"{table}/_ledger").collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # only a missing ledger is an empty one
+            raise
         return []
     return sorted((int(r["snapshot"]), str(r["batch_id"])) for r in rows)
 

@@ -78,7 +78,7 @@ def fit_lasso_logistic(spark: SparkSession, folder: str, reg_param: float = 0.01
     on the training rows of the keyed split."""
     names, rows = _prepared_train(spark, folder)
     train = rows.where(F.col("part") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    model = modeling.fit_lasso(train, reg_param)
+    model = modeling.fit_lasso(train, reg_param, modeling.REPORT_TOL)
     train.unpersist()
     return _coefficients_frame(spark, modeling.coefficients(model, names))
 
@@ -89,7 +89,7 @@ def regularization_path(spark: SparkSession, folder: str) -> DataFrame:
     train = rows.where(F.col("part") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     train.count()  # materialise once, before the concurrent fits read it
     grid = modeling.penalty_grid()
-    models = modeling.fit_path(train, grid)
+    models = modeling.fit_path(train, grid, tol=modeling.REPORT_TOL)
     train.unpersist()
     data = [(float(reg), term, coef) for reg, m in zip(grid, models) for term, coef in modeling.coefficients(m, names)]
     return spark.createDataFrame(data, "reg_param double, term string, coefficient double")
