@@ -5,7 +5,7 @@ import pytest
 
 from transitkit.session import build_session
 
-TABLES = ("koi_cumulative", "koi_deliveries", "koi_scores", "note_lines")
+TABLES = ("koi_cumulative", "koi_deliveries", "koi_scores", "koi_open_scores", "note_lines")
 
 
 @pytest.fixture(scope="session")

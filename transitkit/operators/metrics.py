@@ -140,14 +140,15 @@ def hard_label_auc(df: DataFrame, by: Sequence[str] = (), label: str = "label",
     return agg.select(*by, _balanced(F.col("tp"), F.col("fn"), F.col("tn"), F.col("fp")).alias("hard_label_auc"))
 
 
-def _auc_from_counts(pairs: DataFrame, by: list[str], score: str) -> DataFrame:
-    """ROC area from ``(by, score, pos, neg)`` rows with distinct (by, score).
-
-    The prefix sum of negatives below each score is split in two: within a
-    range partition (a window over that partition's rows of one group) and
-    across partitions (offsets from a table of one row per partition and
-    group, so its size is bounded by partitions + groups).  Storing the
-    ranges runs one job when the plan is built.
+def _with_below(pairs: DataFrame, by: list[str], score: str, counts: Sequence[str]) -> DataFrame:
+    """``pairs`` with ``<c>_below`` for each count column ``c``: its total over
+    the group's rows with smaller scores.  (by, score) must be distinct.
+
+    The prefix sum is split in two: within a range partition (a window over
+    that partition's rows of one group) and across partitions (offsets from a
+    table of one row per partition and group, so its size is bounded by
+    partitions + groups).  Storing the ranges runs one job when the plan is
+    built.
     """
     spark = pairs.sparkSession
     n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -157,19 +158,24 @@ def _auc_from_counts(pairs: DataFrame, by: list[str], score: str) -> DataFrame:
                    .withColumn("_range", F.spark_partition_id()), "score_ranges")
     within = Window.partitionBy("_range", *by).orderBy(score) \
                    .rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_below_here", F.coalesce(F.sum("neg").over(within), F.lit(0)))
-    range_totals = ranged.groupBy(*by, "_range").agg(F.sum("neg").alias("_range_neg"))
+    local = ranged.withColumns({f"_here_{c}": F.coalesce(F.sum(c).over(within), F.lit(0)) for c in counts})
+    range_totals = ranged.groupBy(*by, "_range").agg(*[F.sum(c).alias(f"_range_{c}") for c in counts])
     earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = range_totals.select(*by, "_range",
-                                  F.coalesce(F.sum("_range_neg").over(earlier), F.lit(0)).alias("_below_before"))
+    offsets = range_totals.select(*by, "_range", *[
+        F.coalesce(F.sum(f"_range_{c}").over(earlier), F.lit(0)).alias(f"_before_{c}") for c in counts])
     # at most ranges + groups rows; stored, so that Spark knows it is small and
     # does not shuffle the per-score rows again
     joined = local.join(store(offsets, "score_offsets"), on=[*by, "_range"], how="inner")
-    wins = F.col("pos").cast("double") * (F.col("_below_before") + F.col("_below_here")
-                                          + F.col("neg").cast("double") / 2)
-    sums = joined.groupBy(*by).agg(F.sum("pos").cast("bigint").alias("n_pos"),
-                                   F.sum("neg").cast("bigint").alias("n_neg"),
-                                   F.sum(wins).alias("_wins"))
+    return joined.select(*pairs.columns, *[(F.col(f"_before_{c}") + F.col(f"_here_{c}")).alias(f"{c}_below")
+                                           for c in counts])
+
+
+def _auc_from_counts(pairs: DataFrame, by: list[str], score: str) -> DataFrame:
+    """ROC area from ``(by, score, pos, neg)`` rows with distinct (by, score)."""
+    wins = F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg").cast("double") / 2)
+    sums = _with_below(pairs, by, score, ["neg"]).groupBy(*by).agg(
+        F.sum("pos").cast("bigint").alias("n_pos"), F.sum("neg").cast("bigint").alias("n_neg"),
+        F.sum(wins).alias("_wins"))
     denom = F.col("n_pos").cast("double") * F.col("n_neg").cast("double")
     return sums.select(*by, "n_pos", "n_neg",
                        F.try_divide(F.col("_wins"), F.when(denom > 0, denom)).alias("auc"))
@@ -215,6 +221,39 @@ def approx_roc_auc(df: DataFrame, score: str = "raw_margin", by: Sequence[str] =
     return _without_group(result.select(*by, F.col("auc").alias("auc_approx")))
 
 
+def _f1(tp: Column, fp: Column, fn: Column) -> Column:
+    return F.try_divide(2.0 * tp, 2 * tp + fp + fn)
+
+
+def best_f1_threshold(df: DataFrame, by: Sequence[str], probability: str = "probability", label: str = "label",
+                      prediction: str = "prediction") -> DataFrame:
+    """Per group: ``threshold, precision, recall, f1, f1_default``.
+
+    Every distinct probability is tried as the least one that counts as 1.0;
+    the greatest F1 wins, ties going to the greatest threshold.
+    ``f1_default`` is the F1 of the stored prediction.  All five are NULL in a
+    group without label-1.0 rows.  Counts above a threshold come from prefix
+    sums over score ranges, so no group has to fit in one task.
+    """
+    rows = labelled(df, label)
+    cells = _cells(label, prediction)
+    totals = store(rows.groupBy(*by).agg(
+        F.sum(_pos(label)).alias("_n_pos"), F.sum(_neg(label)).alias("_n_neg"),
+        _f1(cells["tp"], cells["fp"], cells["fn"]).alias("f1_default")), "group_totals")
+    pairs = rows.groupBy(*by, probability).agg(F.sum(_pos(label)).alias("pos"), F.sum(_neg(label)).alias("neg"))
+    tp, fp = F.col("_n_pos") - F.col("pos_below"), F.col("_n_neg") - F.col("neg_below")
+    tried = _with_below(pairs, list(by), probability, ["pos", "neg"]).where(F.col(probability).isNotNull()) \
+        .join(totals, on=list(by), how="inner")
+    best = tried.groupBy(*by).agg(F.max(F.struct(
+        _f1(tp, fp, F.col("_n_pos") - tp).alias("f1"), F.col(probability).alias("threshold"),
+        F.try_divide(tp.cast("double"), tp + fp).alias("precision"),
+        F.try_divide(tp.cast("double"), F.col("_n_pos")).alias("recall"))).alias("_best"))
+    known = lambda c: F.when(F.col("_n_pos") > 0, F.col(c))
+    return totals.join(best, on=list(by), how="left").select(
+        *by, *[known(f"_best.{c}").alias(c) for c in ("threshold", "precision", "recall", "f1")],
+        known("f1_default").alias("f1_default"))
+
+
 def best_first_max(df: DataFrame, value: str, order: str, places: int = 4, out: str = "best") -> DataFrame:
     """Flag the row with the highest ``value`` rounded to ``places`` digits,
     ties going to the smallest ``order``.  Meant for small result tables

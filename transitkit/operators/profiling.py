@@ -8,7 +8,7 @@ shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,16 +109,19 @@ def approx_column_profile(df: DataFrame, lg_k: int = 14) -> DataFrame:
                         F.coalesce(exact_small, F.greatest(F.col("a"), F.lit(2))).cast("bigint").alias("n_distinct_approx"))
 
 
-def duplicate_key_report(df: DataFrame, key: str = KEY, version: str = RELEASE) -> DataFrame:
+def duplicate_key_report(df: DataFrame, key: str = KEY, version: str = RELEASE,
+                         identity: Sequence[str] | None = None) -> DataFrame:
     """Keys held by more than one row: ``key, n_rows, n_versions, n_repeats, join_rows``.
 
     ``n_versions`` counts distinct ``version`` values, ``n_repeats`` is the
     number of rows minus the number of distinct whole rows (NULL equals NULL
     and NaN equals NaN, as in grouping), and ``join_rows`` = n_rows², the
-    rows a self-join on the key would produce.  The first aggregate groups
-    whole rows, which collapses copies in each task before the shuffle.
+    rows a self-join on the key would produce.  Where rows equal in the
+    ``identity`` columns are known to be copies, only those columns (which must
+    include ``key`` and ``version``) are read and compared.  The first
+    aggregate collapses copies in each task before the shuffle.
     """
-    whole = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    whole = df.groupBy(*[F.col(f"`{c}`") for c in identity or df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = whole.groupBy(key).agg(
         F.sum("_copies").cast("bigint").alias("n_rows"),
         F.count_distinct(F.col(version)).cast("bigint").alias("n_versions"),

@@ -109,7 +109,7 @@ def constant_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_rowid_report(spark: SparkSession, folder: str) -> DataFrame:
     """Keys held by several raw rows, with versions and exact repeats."""
-    return profiling.duplicate_key_report(_raw(spark, folder), KEY, RELEASE)
+    return profiling.duplicate_key_report(_raw(spark, folder), KEY, RELEASE, identity=(KEY, RELEASE))
 
 
 def join_features_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,7 +200,7 @@ def catalogue_quarantine(spark: SparkSession, folder: str, out: str | None = Non
     per reason to ``out/reasons`` (replacing earlier output) and returns the
     rows as written."""
     out = out or run_folder(spark, "catalogue_quarantine")
-    rows = checks.quarantine(_raw(spark, folder))
+    rows = checks.quarantine(_raw(spark, folder), identity=(KEY, RELEASE))
     rows.write.mode("overwrite").parquet(f"{out}/rows")
     written = spark.read.parquet(f"{out}/rows")
     checks.reason_counts(written).write.mode("overwrite").parquet(f"{out}/reasons")

@@ -132,7 +132,9 @@ def predict_scores(spark: SparkSession, folder: str) -> DataFrame:
     run = train_classifier(cleaned_catalogue(spark, folder))
     test = run.rows.where(F.col("part") == "test")
     scored = modeling.score(run.classifier, test)
-    return scored.select(KEY, "label", "raw_margin", F.col("p1").alias("probability"), "prediction")
+    scores = store(scored.select(KEY, "label", "raw_margin", F.col("p1").alias("probability"), "prediction"), "test_scores")
+    run.release()
+    return scores
 
 
 def _test_report(run: TrainingRun, out: str) -> DataFrame:
@@ -223,17 +225,18 @@ def random_split_training_job(spark: SparkSession, folder: str, out: str | None
 
 
 def model_save_reload(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Save the trained model twice to one path, load it back, and score every
-    cleaned row with both: ``rowid, p_saved, p_loaded``."""
+    """Train the model, save it twice to one path, load it back, and score
+    every cleaned row with the model in memory and the loaded one:
+    ``rowid, p_saved, p_loaded``."""
     out = out or run_folder(spark, "model_save_reload")
-    catalogue_to_model_job(spark, folder, f"{out}/run")
-    cleaned = spark.read.parquet(f"{out}/run/cleaned")
-    fitted = load_model(f"{out}/run/model")
-    save_model(fitted, f"{out}/saved")
-    save_model(fitted, f"{out}/saved")
+    cleaned = store(cleaned_catalogue(spark, folder), "cleaned_catalogue")
+    run = train_classifier(cleaned)
+    run.release()
+    save_model(run.pipeline, f"{out}/saved")
+    save_model(run.pipeline, f"{out}/saved")
     reloaded = load_model(f"{out}/saved")
     # both models score the same rows in one pass, no join on the key
-    before = modeling.score(fitted, cleaned).select(*cleaned.columns, F.col("p1").alias("p_saved"))
+    before = modeling.score(run.pipeline, cleaned).select(*cleaned.columns, F.col("p1").alias("p_saved"))
     return modeling.score(reloaded, before).select(KEY, "p_saved", F.col("p1").alias("p_loaded"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 CATALOGUE = "koi_cumulative"   # raw candidate catalogue, one row per candidate per release
 DELIVERIES = "koi_deliveries"  # catalogue releases and their dates
 SCORES = "koi_scores"          # stored scores of tuned models
+OPEN_SCORES = "koi_open_scores"  # stored scores of open candidates
 NOTES = "note_lines"           # text notes, one row per line
 
 # Settled classes: the two dispositions the classifier learns.
