@@ -70,7 +70,9 @@ def test_incremental_refresh_equals_batch_cleaning(spark, data_root, scratch):
     table = f"{scratch}/table"
     files = sorted(os.listdir(f"{scratch}/batches"))
     for name in files:
-        assert merge_batch(spark, spark.read.parquet(f"{scratch}/batches/{name}"), name, deliveries, table, columns)
+        assert merge_batch(spark, spark.read.parquet(f"{scratch}/batches/{name}"), name, deliveries, table, columns,
+                           base_every=2)
+    assert os.listdir(f"{table}/base") == ["v=2"]  # the third batch is read beside the base of the first two
     merged = rows_of(read_cleaned_table(spark, table).collect())
     assert not merge_batch(spark, spark.read.parquet(f"{scratch}/batches/{files[0]}"), files[0], deliveries,
                            table, columns)
@@ -95,6 +97,26 @@ def test_compacted_log_reads_the_same(spark, data_root, scratch):
     assert rows_of(final.collect()) == rows_of(profiling.value_counts(raw, "koi_disposition").collect())
 
 
+def test_word_counts_and_outcomes_resume_with_automatic_compaction(spark, data_root, scratch, monkeypatch):
+    from transitkit.operators import metrics
+    from transitkit.streaming import log
+
+    monkeypatch.setattr(log.update_table, "__defaults__", (*log.update_table.__defaults__[:-1], 2))
+    cases = {
+        "note_lines": (jobs.note_word_count_stream, text.word_count),
+        "koi_scores": (jobs.model_outcomes_stream, lambda df: metrics.outcome_counts(df, ["model_name"])),
+    }
+    for name, (run, batch) in cases.items():
+        source, landing = f"{data_root}/odd/{name}.parquet", f"{scratch}/{name}"
+        whole = spark.read.parquet(source)
+        for i in range(3):
+            land(source, landing, 3, i, i + 1)
+            stream = stream_parquet(spark, landing, whole.schema, glob="*.parquet")
+            got = run(stream, f"{scratch}/{name}_table", f"{scratch}/{name}_ck")
+        assert rows_of(got.collect()) == rows_of(batch(whole).collect())
+        assert os.listdir(f"{scratch}/{name}_table/_compacted") == ["upto=1"]
+
+
 def test_scoring_and_outcome_streams_match_batch(spark, data_root, scratch):
     from pyspark.sql import functions as F
 

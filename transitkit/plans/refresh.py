@@ -1,19 +1,21 @@
 """Incremental refresh of the cleaned table from newly delivered batches.
 
-The table lives in a folder with two parts:
+The table lives in a folder with three parts:
 
-* ``state/v=<n>`` -- snapshot ``n``: per candidate its current version's
-  ordering (update time, release date), whether it is settled, and its
-  cleaned columns.  Unsettled candidates are kept so that an older settled
+* ``versions/v=<n>`` -- what batch ``n`` delivered: per candidate its latest
+  version's ordering (update time, release date), whether it is settled, and
+  its cleaned columns.  Unsettled candidates are kept so that an older settled
   version can never come back.
-* ``_ledger``     -- one row per merged batch: its id and the snapshot it made.
-
-Merging a batch reduces it to one version per candidate, unions it with the
-current snapshot and keeps the greater version per candidate (an aggregate
-with map-side pre-aggregation), then writes snapshot ``n + 1`` and appends
-the ledger row.  A batch already in the ledger is skipped, so replays are
-no-ops; a stop between the snapshot write and the ledger append is repaired
-by the rerun, which rewrites the same snapshot.  One writer at a time.
+* ``base/v=<n>``     -- the greatest version per candidate of batches 1 to
+  ``n``, written every few batches so that reads stay short.
+* ``_ledger``        -- one row per merged batch: its number, its id and the
+  base that readers start from.
+
+Merging writes only the batch's own rows; the table is the greatest version per
+candidate over the base and the batches after it, an aggregate with map-side
+pre-aggregation.  A batch already in the ledger is skipped, so replays are
+no-ops; a stop before the ledger append is repaired by the rerun, which writes
+the same folders again.  One writer at a time.
 """
 
 from __future__ import annotations
@@ -32,14 +34,23 @@ from transitkit.sources.tables import KEY, LABEL, SETTLED_CLASSES
 SETTLED_FLAG = "_settled"
 
 
-def _ledger(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+def _ledger(spark: SparkSession, table: str) -> list[tuple[int, str, int]]:
+    """``(number, batch id, base)`` of the merged batches, in order."""
     try:
         rows = spark.read.parquet(f"{table}/_ledger").collect()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":  # only a missing ledger is an empty one
             raise
         return []
-    return sorted((int(r["snapshot"]), str(r["batch_id"])) for r in rows)
+    return sorted((int(r["number"]), str(r["batch_id"]), int(r["base"])) for r in rows)
+
+
+def _current(spark: SparkSession, table: str, number: int, base: int, key: str) -> DataFrame:
+    """The greatest version per candidate after batch ``number``."""
+    paths = [f"{table}/versions/v={n}" for n in range(base + 1, number + 1)]
+    if base:
+        paths.append(f"{table}/base/v={base}")
+    return latest_by_key(spark.read.schema(spark.read.parquet(paths[0]).schema).parquet(*paths), key, ORDER_COLUMNS)
 
 
 def versioned_rows(batch: DataFrame, deliveries: DataFrame, columns: Sequence[str],
@@ -52,22 +63,23 @@ def versioned_rows(batch: DataFrame, deliveries: DataFrame, columns: Sequence[st
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: str, deliveries: DataFrame, table: str,
-                columns: Sequence[str], key: str = KEY, label: str = LABEL) -> bool:
-    """Merge one delivered batch into the table at ``table``.
+                columns: Sequence[str], key: str = KEY, label: str = LABEL, base_every: int = 16) -> bool:
+    """Merge one delivered batch into the table at ``table``, writing a new base
+    once ``base_every`` batches have come since the last.
 
     Returns False when the ledger already lists ``batch_id``.
     """
     ledger = _ledger(spark, table)
-    if any(b == batch_id for _, b in ledger):
+    if any(b == batch_id for _, b, _ in ledger):
         return False
-    snapshot = (ledger[-1][0] + 1) if ledger else 1
-    incoming = versioned_rows(batch, deliveries, columns, key, label)
-    if ledger:
-        current = spark.read.parquet(f"{table}/state/v={ledger[-1][0]}")
-        incoming = current.unionByName(incoming)
-    merged = latest_by_key(incoming, key, ORDER_COLUMNS)
-    merged.write.mode("overwrite").parquet(f"{table}/state/v={snapshot}")
-    entry = spark.createDataFrame([(snapshot, batch_id)], "snapshot int, batch_id string")
+    last, _, base = ledger[-1] if ledger else (0, "", 0)
+    number = last + 1
+    versioned_rows(batch, deliveries, columns, key, label) \
+        .write.mode("overwrite").parquet(f"{table}/versions/v={number}")
+    if number - base >= base_every:
+        _current(spark, table, number, base, key).write.mode("overwrite").parquet(f"{table}/base/v={number}")
+        base = number
+    entry = spark.createDataFrame([(number, batch_id, base)], "number int, batch_id string, base int")
     entry.write.mode("append").parquet(f"{table}/_ledger")
     return True
 
@@ -78,7 +90,8 @@ def read_cleaned_table(spark: SparkSession, table: str, key: str = KEY, label: s
     ledger = _ledger(spark, table)
     if not ledger:
         raise ValueError(f"no batch has been merged into {table}")
-    state = spark.read.parquet(f"{table}/state/v={ledger[-1][0]}")
+    number, _, base = ledger[-1]
+    state = _current(spark, table, number, base, key)
     drop = {SETTLED_FLAG, *ORDER_COLUMNS}
     return state.where(F.col(SETTLED_FLAG)).select(*[c for c in state.columns if c not in drop])
 
