@@ -26,8 +26,9 @@ from transitkit.operators.metrics import best_first_max, roc_auc
 from transitkit.sources.tables import LABEL
 
 TOL, MAX_ITER, THRESHOLD = 1e-5, 300, 0.5
-# Stricter stop for fits whose coefficients are reported: they then meet the
-# optimality conditions to 1e-3.
+# Stricter stop for fits whose coefficients are reported: most then meet the
+# optimality conditions to 1e-3.  At a few penalties the optimiser's line search
+# or its step limit ends the fit earlier.
 REPORT_TOL = 1e-6
 
 
