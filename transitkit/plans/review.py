@@ -1,6 +1,6 @@
 """Reports behind decisions on models and scores: which candidates to score
-again, from which probability to call a candidate confirmed, and which columns
-give the label away."""
+again, from which probability to call a candidate confirmed, which columns give
+the label away, and which candidates may echo one on another star."""
 
 from __future__ import annotations
 
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from transitkit.functions.columns import is_numeric_type, zero_if_missing
 from transitkit.operators import metrics
+from transitkit.operators.ephemerides import EPHEMERIS, ephemeris_matches
 from transitkit.operators.filtering import filter_classes
 from transitkit.operators.versions import latest_versions
 from transitkit.plans.catalogue import LATEST_CANDIDATE_VERSIONS_SQL
-from transitkit.session import run_folder
+from transitkit.session import run_folder, store
 from transitkit.sources.tables import (
     CATALOGUE, CATALOGUE_COLUMNS, DELIVERIES, KEY, LABEL, OPEN_CLASS, OPEN_SCORES, RELEASE, SCORES, SETTLED_CLASSES,
     UPDATED, read_table,
@@ -70,6 +71,16 @@ def label_leak_report(spark: SparkSession, folder: str) -> DataFrame:
         "separation", F.greatest(F.col("auc"), 1 - F.col("auc")))
 
 
+def ephemeris_match_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates whose transits coincide with those of a candidate on another
+    star, with the number of such matches and the likely source of the signal.
+    One signal then contaminates the other: check these before training on them
+    or following them up."""
+    raw = read_table(spark, folder, CATALOGUE).select(
+        KEY, "kepid", "koi_fpflag_ec", "koi_depth", *EPHEMERIS, RELEASE, UPDATED)
+    return ephemeris_matches(store(latest_versions(raw, read_table(spark, folder, DELIVERIES)), "current_ephemerides"))
+
+
 # Reference SQL (DuckDB) stating what each report returns; tests compare.
 RELEASE_SCORE_REFRESH_SQL = f"""
 SELECT c.koi_tce_delivname AS delivname, c.rowid, c.updated_at, s.last_scored_at
@@ -113,7 +124,22 @@ a AS (
   SELECT column_name, sum(pos * (below + neg / 2.0)) / nullif(sum(pos) * sum(neg), 0) AS auc FROM b GROUP BY column_name)
 SELECT column_name, auc, greatest(auc, 1 - auc) AS separation FROM a"""
 
+EPHEMERIS_MATCH_JOB_SQL = f"""
+WITH c AS (
+  SELECT *, CASE WHEN isnan(koi_depth) THEN NULL ELSE koi_depth END AS depth FROM ({LATEST_CANDIDATE_VERSIONS_SQL})
+  WHERE isfinite(koi_period) AND isfinite(koi_period_err1) AND isfinite(koi_time0bk) AND isfinite(koi_duration)
+    AND koi_period > 0),
+p AS (
+  SELECT a.rowid, a.kepid, a.koi_fpflag_ec, b.rowid AS other, b.depth, least(a.koi_period, b.koi_period) AS period,
+         abs(a.koi_time0bk - b.koi_time0bk) AS apart, least(a.koi_duration, b.koi_duration) / 48 AS half
+  FROM c a JOIN c b ON a.kepid <> b.kepid AND abs(a.koi_period - b.koi_period) <= a.koi_period_err1 + b.koi_period_err1)
+SELECT rowid, kepid, koi_fpflag_ec, count(*) AS n_matches,
+       first(other ORDER BY depth DESC NULLS LAST, other) AS parent_rowid
+FROM p WHERE least(apart % period, period - apart % period) <= half
+GROUP BY rowid, kepid, koi_fpflag_ec"""
+
 REFERENCE_SQL = {
+    "ephemeris_match_job": EPHEMERIS_MATCH_JOB_SQL,
     "release_score_refresh": RELEASE_SCORE_REFRESH_SQL,
     "decision_threshold_choice": DECISION_THRESHOLD_CHOICE_SQL,
     "label_leak_report": LABEL_LEAK_REPORT_SQL,
