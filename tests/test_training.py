@@ -89,7 +89,6 @@ def test_refit_uses_all_training_rows(run):
     assert law_violation(training_rows(run.rows), run.features, found, run.reg_param) <= 3e-3
 
 
-@pytest.mark.xfail(reason="the optimiser stops early at a few penalties, however strict its tolerance", strict=False)
 def test_path_meets_the_optimality_law_at_every_penalty(spark, sf001):
     path = {}
     for r in training.regularization_path(spark, sf001).collect():

@@ -26,9 +26,7 @@ from transitkit.operators.metrics import best_first_max, roc_auc
 from transitkit.sources.tables import LABEL
 
 TOL, MAX_ITER, THRESHOLD = 1e-5, 300, 0.5
-# Stricter stop for fits whose coefficients are reported: most then meet the
-# optimality conditions to 1e-3.  At a few penalties the optimiser's line search
-# or its step limit ends the fit earlier.
+# Stricter stop for fits whose coefficients are reported.
 REPORT_TOL = 1e-6
 
 
@@ -79,9 +77,30 @@ def fit_path(train: DataFrame, grid: Sequence[float], parallelism: int | None =
         return list(pool.map(lambda r: estimator.copy({estimator.regParam: r}).fit(train), grid))
 
 
-def coefficients(model: LogisticRegressionModel, features: Sequence[str]) -> list[tuple[str, float]]:
-    """``(term, coefficient)`` pairs on the original feature scale, intercept first."""
-    return [("intercept", float(model.intercept))] + [
+def best_intercept(model: LogisticRegressionModel, train: DataFrame, steps: int = 20) -> float:
+    """The intercept that fits ``train`` best with the model's coefficients.
+
+    The optimiser stops while the mean error is still about 1e-4.  A feature whose
+    mean is many times its deviation, such as a sky position, multiplies that
+    error in its own optimality condition.  The intercept has no penalty, so
+    a few Newton steps, each one aggregate, bring the mean error to zero."""
+    shift = 0.0
+    margins = score(model, train).select("label", "raw_margin")
+    for _ in range(steps):
+        p = 1 / (1 + F.exp(-(F.col("raw_margin") + F.lit(shift))))
+        error, slope = margins.agg(F.avg(p - F.col("label")), F.avg(p * (1 - p))).first()
+        if not slope or abs(error) < 1e-10:
+            break
+        # at most one unit a step, so that a flat start cannot overshoot
+        shift -= max(-1.0, min(1.0, error / slope))
+    return float(model.intercept) + shift
+
+
+def coefficients(model: LogisticRegressionModel, features: Sequence[str],
+                 intercept: float | None = None) -> list[tuple[str, float]]:
+    """``(term, coefficient)`` pairs on the original feature scale, intercept
+    first: the model's own, or the one given."""
+    return [("intercept", float(model.intercept if intercept is None else intercept))] + [
         (name, float(b)) for name, b in zip(features, model.coefficients.toArray())]
 
 

@@ -79,8 +79,9 @@ def fit_lasso_logistic(spark: SparkSession, folder: str, reg_param: float = 0.01
     names, rows = _prepared_train(spark, folder)
     train = rows.where(F.col("part") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     model = modeling.fit_lasso(train, reg_param, modeling.REPORT_TOL)
+    found = modeling.coefficients(model, names, modeling.best_intercept(model, train))
     train.unpersist()
-    return _coefficients_frame(spark, modeling.coefficients(model, names))
+    return _coefficients_frame(spark, found)
 
 
 def regularization_path(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,8 +91,9 @@ def regularization_path(spark: SparkSession, folder: str) -> DataFrame:
     train.count()  # materialise once, before the concurrent fits read it
     grid = modeling.penalty_grid()
     models = modeling.fit_path(train, grid, tol=modeling.REPORT_TOL)
+    data = [(float(reg), term, coef) for reg, m in zip(grid, models)
+            for term, coef in modeling.coefficients(m, names, modeling.best_intercept(m, train))]
     train.unpersist()
-    data = [(float(reg), term, coef) for reg, m in zip(grid, models) for term, coef in modeling.coefficients(m, names)]
     return spark.createDataFrame(data, "reg_param double, term string, coefficient double")
 
 
