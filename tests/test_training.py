@@ -85,8 +85,9 @@ def test_validation_auc_equals_that_of_mllib(run):
 
 def test_refit_uses_all_training_rows(run):
     assert dict(modeling.model_params(run.classifier))["tol"] == "1E-5"
-    found = dict(modeling.coefficients(run.classifier, run.features))
-    assert law_violation(training_rows(run.rows), run.features, found, run.reg_param) <= 3e-3
+    intercept = modeling.best_intercept(run.classifier, run.rows.where(F.col("part") == "train"))
+    found = dict(modeling.coefficients(run.classifier, run.features, intercept))
+    assert law_violation(training_rows(run.rows), run.features, found, run.reg_param) <= 1e-3
 
 
 def test_path_meets_the_optimality_law_at_every_penalty(spark, sf001):

@@ -124,8 +124,9 @@ def best_model_params(spark: SparkSession, folder: str) -> DataFrame:
 def best_model_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Non-zero coefficients of the refitted best model, intercept always listed."""
     run = train_classifier(cleaned_catalogue(spark, folder))
+    intercept = modeling.best_intercept(run.classifier, run.rows.where(F.col("part") == "train"))
     run.release()
-    pairs = [(t, c) for t, c in modeling.coefficients(run.classifier, run.features) if t == "intercept" or c != 0.0]
+    pairs = [(t, c) for t, c in modeling.coefficients(run.classifier, run.features, intercept) if t == "intercept" or c != 0.0]
     return _coefficients_frame(spark, pairs)
 
 
