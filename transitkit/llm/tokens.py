@@ -3,8 +3,9 @@
 Byte-pair tokenizers split a text before white space and encode each piece on
 its own, so a text's ids are those of its pieces in a row.  The pieces of a
 corpus repeat far more than its texts do; their ids are kept as bytes and
-joined.  Texts with rarer white space are split by pattern, and those with
-control characters that not every library counts as space are encoded whole.
+joined.  Texts with rarer white space are split by pattern.  Those with control
+characters that not every library counts as space, or with a token that the file
+adds to its model, such as <|endoftext|>, are encoded whole.
 
 This holds for tokenizers that never join characters across white space and
 treat letters one by one before the pair merges, as byte-level ones do.
@@ -46,13 +47,17 @@ class _Ids(dict):
 
 class TokenIds:
     """``TokenIds(path)(text)``: the ids that the tokenizer file gives ``text``
-    without special tokens, as little-endian unsigned 32-bit integers.
+    without putting special tokens around it, as little-endian unsigned 32-bit
+    integers.  Added tokens that ``text`` spells out get their own ids.
     ``limit`` bounds how many words are remembered."""
 
     def __init__(self, path: str, limit: int = 500_000):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = [token.content for token in added]
+        if self.tokenizer.normalizer and any(token.normalized for token in added):
+            self.added = [""]                             # sought in normalised text, so any text may hold one
         letters = [chr(c) for c in range(256) if re.match(f"[{_LETTERS}]", chr(c))]
         self.letters = {ord(c): self._split(c)[0] for c in letters}
         self.space = self._split(" a")[0].removesuffix(self._split("a")[0])
@@ -64,6 +69,9 @@ class TokenIds:
         normal = self.tokenizer.normalizer
         return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal.normalize_str(text) if normal else text)]
 
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def _merge(self, word: str) -> bytes:
         return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
 
@@ -82,6 +90,8 @@ class TokenIds:
     def __call__(self, text: str) -> bytes:
         if not text:
             return b""
+        if any(token in text for token in self.added):
+            return self._whole(text)
         first, *words = text.replace("\n", " \n").split(" ")
         if first and not _SPACE.search(first):
             try:
@@ -89,7 +99,7 @@ class TokenIds:
             except ValueError:
                 pass
         if _UNSURE.search(text):
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            return self._whole(text)
         return b"".join(map(self.pieces.__getitem__, _PIECES.findall(text)))
 
 
