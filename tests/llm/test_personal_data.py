@@ -37,6 +37,18 @@ def test_repeats_carry_labels_across_a_document(spark):
     assert [(text[a:b], pd_.KINDS[k]) for a, b, k in found] == [(number(7), "phone")]
 
 
+def test_repeats_in_other_forms_are_marked():
+    model = pd_.SkipChainField()
+    marked = "Call +1 (415) 555-0123, card 4111 1111 1111 1111. "
+    for repeat, kind in [("415 555 0123", "phone"), ("(415) 555-0123", "phone"), ("415.555.0123", "phone"), ("1 415 555 0123", "phone"), ("555 0123", "phone"),
+                         ("0415 5550123", "phone"), ("(415)555-0123", "phone"), ("4111.1111.1111.1111", "card"), ("4111  1111  1111  1111", "card")]:
+        for text in [f"{marked}Again {repeat}.", f"First {repeat}, then: {marked}", f"{marked}In 24 {repeat} 3 times, 4th", f"{marked}tel={repeat} 10.0.0.25"]:
+            found = model.more_spans(text, pd_.pattern_spans(text))
+            assert (repeat, kind) in [(text[a:b], pd_.KINDS[k]) for a, b, k in found], text
+    for other in ["415 555 0124", "(415) 555-9123", "12 34 56 78 90 " * 50, "0123"]:
+        assert not model.more_spans(marked + other, pd_.pattern_spans(marked + other)), other
+
+
 def test_report_and_masking(spark):
     rows = [(1, TEXT), (1, TEXT), (None, None), (3, ""), (4, "no data at all"), (5, "9" * 30_000 + " @" * 2000)]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id bigint, text string, spans int")

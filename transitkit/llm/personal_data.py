@@ -3,10 +3,10 @@
 Patterns find e-mail and IP addresses, card and phone numbers that are written
 out in full.  Other tokens with an @ or many digits may be the same things
 written otherwise.  They and the pattern matches are the variables of a
-conditional random field.  Neighbours are linked, and so are tokens of equal
-core wherever they stand; a number that is marked as a phone number once is
-one in every place.  Loopy message passing weighs this against each token's
-own look.  All weights are counts over documents labelled by the patterns.
+conditional random field.  A number that a pattern marks once has that mark in
+every place, with or without its country code and however it is spaced.
+Neighbours are linked, and so are tokens of equal core wherever they stand.
+Loopy message passing weighs these links against each token's own look.  All weights are counts over documents labelled by the patterns.
 """
 
 from __future__ import annotations
@@ -37,6 +37,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TOKEN = re.compile(r"[^\s,;:<>\"']+")
+#: Digits with marks but no blanks between them; an opening bracket counts if it closes after the first digits.
+_NUMBER = re.compile(r"(?<![\w@])(?:\((?=[0-9]++\)))?+[0-9]++(?:[().-]{1,3}+[0-9]++)*+(?![\w@])")
+_GAP = re.compile(r"[().-]*[ \xa0]{1,3}[().-]*(?:[ \xa0]\(?)?")
 _SIGNS = re.compile("[0-9@]")
 _NOT_DIGIT = re.compile("[^0-9]")
 
@@ -75,22 +78,64 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 
+def _free(taken: list[tuple[int, int, int]], found: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Those of ``found`` that overlap nothing in ``taken``."""
+    if not taken:
+        return found
+    spans = np.array(sorted(taken))
+    reach = np.maximum.accumulate(spans[:, 1])
+    before = np.searchsorted(spans[:, 0], [b for _, b in found])  # spans that start before the item ends
+    return [(a, b) for (a, b), n in zip(found, before) if not n or reach[n - 1] <= a]
+
+
+def _numbers(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Numbers outside ``spans``, blanks between their digits or not: repeats
+    of marked card and phone numbers with their label, others of seven digits
+    and up with 0.  A repeat has at least the last seven digits of the marked one."""
+    marked: dict[str, int] = {}
+    for a, b, kind in spans:
+        if KINDS[kind] in ("card", "phone"):
+            digits = _NOT_DIGIT.sub("", text[a:b])
+            for k in range(len(digits) - 6):
+                marked.setdefault(digits[k:], kind + 1)
+    parts = [(a, b, _NOT_DIGIT.sub("", text[a:b])) for a, b in _free(spans, [m.span() for m in _NUMBER.finditer(text)])]
+    found: list[tuple[int, int, int]] = []
+    rest: list[tuple[int, int, str]] = []
+    i = 0
+    while i < len(parts):
+        joined, label, last = "", 0, i
+        for k in range(i, len(parts)):
+            joined += parts[k][2]
+            if len(joined) > 21 or k > i and not _GAP.fullmatch(text, parts[k - 1][1], parts[k][0]):  # 19 digits and two leading zeros
+                break
+            if known := marked.get(joined) or marked.get(joined.lstrip("0")):
+                label, last = known, k
+        if label:
+            found.append((parts[i][0], parts[last][1], label))
+        else:
+            rest.append(parts[i])
+        i = last + 1
+    run: list[tuple[int, int, str]] = []
+    for part in [*rest, None]:
+        if run and (part is None or max(len(run[-1][2]), len(part[2])) >= 7 or not _GAP.fullmatch(text, run[-1][1], part[0])):
+            n = sum(len(digits) for _, _, digits in run)
+            if n >= 7 and (n <= 19 or len(run) == 1):  # longer rows of short numbers are no card or phone number
+                found.append((run[0][0], run[-1][1], 0))
+            run = []
+        if part:
+            run.append(part)
+    return found
+
+
 def variables(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """The field's variables by start: pattern spans with their label, 1 and
-    up, and further tokens with an @ or seven digits, unlabelled (0)."""
+    """The field's variables by start: pattern spans and repeats of marked
+    numbers with their label, 1 and up, and further numbers of seven digits and
+    tokens with an @ or seven digits, unlabelled (0)."""
     if not _SIGNS.search(text):
         return []
-    taken = np.array([s[:2] for s in spans]).reshape(-1, 2)
-    reach = np.maximum.accumulate(taken[:, 1]) if len(taken) else taken[:, 0]
-    more = []
-    for m in _TOKEN.finditer(text):
-        word = m[0]
-        if "@" not in word and len(_NOT_DIGIT.sub("", word)) < 7:
-            continue
-        before = int(np.searchsorted(taken[:, 0], m.end()))  # spans that start before the token ends
-        if not before or reach[before - 1] <= m.start():
-            more.append((*m.span(), 0))
-    return sorted([(a, b, kind + 1) for a, b, kind in spans] + more)
+    numbers = _numbers(text, spans)
+    words = [m.span() for m in _TOKEN.finditer(text) if "@" in m[0] or len(_NOT_DIGIT.sub("", m[0])) >= 7]
+    return sorted([(a, b, kind + 1) for a, b, kind in spans] + numbers + [(a, b, 0) for a, b in _free(spans + numbers, words)])
 
 
 def core(word: str) -> str:
@@ -132,10 +177,13 @@ class SkipChainField:
     agreement: float = 0.0
 
     def more_spans(self, text: str, spans: list[tuple[int, int, int]], certainty: float = CERTAINTY) -> list[tuple[int, int, int]]:
-        """Spans beyond ``spans`` whose marginal reaches ``certainty``."""
+        """Repeats of marked numbers, and other spans beyond ``spans`` whose
+        marginal reaches ``certainty``."""
         nodes = variables(text, spans)
+        given = {(a, b) for a, b, _ in spans}
+        repeats = [(a, b, label - 1) for a, b, label in nodes if label and (a, b) not in given]
         if all(label for _, _, label in nodes):
-            return []
+            return repeats
         own = np.tile(self.labels, (len(nodes), 1))
         for i, (a, b, label) in enumerate(nodes):
             if label:
@@ -162,7 +210,7 @@ class SkipChainField:
         np.add.at(belief, target, messages)
         chance = np.exp(belief - np.logaddexp.reduce(belief, axis=1, keepdims=True))
         best = chance.argmax(axis=1)
-        return [(a, b, int(k) - 1) for (a, b, label), k, p in zip(nodes, best, chance.max(axis=1)) if not label and k and p >= certainty]
+        return repeats + [(a, b, int(k) - 1) for (a, b, label), k, p in zip(nodes, best, chance.max(axis=1)) if not label and k and p >= certainty]
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
