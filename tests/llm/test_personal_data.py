@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+
 from transitkit.llm import personal_data as pd_
 
 # All addresses and numbers here are made up for the tests.
@@ -49,6 +51,15 @@ def test_repeats_in_other_forms_are_marked():
         assert not model.more_spans(marked + other, pd_.pattern_spans(marked + other)), other
 
 
+def test_weights_count_every_document_and_feature(spark):
+    docs = spark.range(30_000).selectExpr("id as doc_id", "concat('word', translate(id, '0123456789', 'abcdefghij'), ' ', 10000000 + id) as text")
+    model = pd_.fit(docs)
+    assert sum(f.startswith("after word") for f in model.looks) == 30_000
+    assert np.isclose(np.exp(model.labels[0]), 30_001 / 30_005)
+    twice = pd_.fit(docs.union(docs))
+    assert np.allclose(twice.weights[twice.looks["digits 8"]][0], np.log(60_000.5 / 60_002))
+
+
 def test_report_and_masking(spark):
     rows = [(1, TEXT), (1, TEXT), (None, None), (3, ""), (4, "no data at all"), (5, "9" * 30_000 + " @" * 2000)]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id bigint, text string, spans int")

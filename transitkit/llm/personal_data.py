@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -26,8 +26,6 @@ from pyspark.sql import functions as F
 from transitkit.llm.rows import read_documents
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents with digits or @ that the field's weights are counted on, about.
-TRAINING_DOCUMENTS = 20_000
 #: Least marginal probability of a span that the patterns do not find.
 CERTAINTY = 0.9
 
@@ -170,9 +168,11 @@ def _links(text: str, nodes: list[tuple[int, int, int]]) -> tuple[list, list]:
 @dataclass
 class SkipChainField:
     """Log weights: of labels, of features by label, of neighbouring labels,
-    and of equal labels on tokens of equal core."""
+    and of equal labels on tokens of equal core.  ``looks`` has the row of each
+    feature in ``weights``, whose last row is for features never counted."""
     labels: np.ndarray = field(default_factory=lambda: np.log(np.full(5, 0.2)))
-    looks: dict[str, np.ndarray] = field(default_factory=dict)
+    looks: dict[str, int] = field(default_factory=dict)
+    weights: np.ndarray = field(default_factory=lambda: np.zeros((1, 5)))
     neighbours: np.ndarray = field(default_factory=lambda: np.zeros((5, 5)))
     agreement: float = 0.0
 
@@ -189,7 +189,7 @@ class SkipChainField:
             if label:
                 own[i] = np.where(np.arange(5) == label, 0.0, -50.0)
             else:
-                own[i] += sum(self.looks.get(f, 0.0) for f in looks(text, a, b))
+                own[i] += self.weights[[self.looks.get(f, -1) for f in looks(text, a, b)]].sum(axis=0)
         near, same = _links(text, nodes)
         pairs = np.array(near + same, dtype=np.int64).reshape(-1, 2)
         weight = np.concatenate([np.tile(self.neighbours, (len(near), 1, 1)), np.tile(self.agreement * np.eye(5), (len(same), 1, 1))])
@@ -230,27 +230,27 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(list(counts.values()), pa.int64())], names=["part", "look", "a", "b", "n"])
 
 
-def fit(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> SkipChainField:
-    """Count the field's weights on about ``documents`` of ``docs``, chosen by a
-    hash of the id.  At most 5,000 features reach the driver."""
-    share = min(1.0, documents / max(1, docs.count()))
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).where(F.col("text").rlike("[0-9@]"))
-    counts = chosen.select("text").mapInArrow(_counts, "part string, look string, a int, b int, n bigint") \
-        .groupBy("part", "look", "a", "b").agg(F.sum("n").alias("n"))
-    rows = counts.orderBy(F.col("part") == "look", F.desc("n"), "look", "a").limit(5000).collect()
+def fit(docs: DataFrame) -> SkipChainField:
+    """Count the field's weights on all documents.  The driver gets one row per
+    feature and label, so as many as there are different words before numbers."""
+    counts = docs.where(F.col("text").rlike("[0-9@]")).select("text") \
+        .mapInArrow(_counts, "part string, look string, a int, b int, n bigint") \
+        .groupBy("part", "look", "a", "b").agg(F.sum("n").alias("n")).toArrow().to_pandas()
+    part = dict(iter(counts.groupby("part")))
+    none = counts.iloc[:0]
     labels, near, same = np.ones(5), np.ones((5, 5)), np.ones(2)
-    by_look: dict[str, np.ndarray] = defaultdict(lambda: np.full(5, 0.5))
-    for r in rows:
-        if r.part == "label":
-            labels[r.a] += r.n
-        elif r.part == "near":
-            near[r.a, r.b] += r.n
-        elif r.part == "same":
-            same[r.a] += r.n
-        else:
-            by_look[r.look][r.a] += r.n
+    for total, rows in ((labels, part.get("label", none)), (same, part.get("same", none))):
+        total[rows["a"]] += rows["n"]
+    rows = part.get("near", none)
+    near[rows["a"], rows["b"]] += rows["n"]
     joint = near / near.sum()
-    return SkipChainField(np.log(labels / labels.sum()), {f: np.log(n / (labels + 1)) for f, n in by_look.items()},
+    rows = part.get("look", none)
+    row, names = pd.factorize(rows["look"], sort=True)
+    by_look = np.full((len(names) + 1, 5), 0.5)
+    by_look[row, rows["a"]] += rows["n"]
+    weights = np.log(by_look / (labels + 1))
+    weights[-1] = 0
+    return SkipChainField(np.log(labels / labels.sum()), {name: i for i, name in enumerate(names)}, weights,
                           np.log(joint / np.outer(joint.sum(axis=1), joint.sum(axis=0))), float(np.log(same[1] / same[0])))
 
 
@@ -302,6 +302,6 @@ def mask_personal_data(model: SkipChainField) -> Column:
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in every document, with weights counted on a part of them."""
+    """Personal data in every document, with weights counted on all of them."""
     docs = read_documents(spark, folder)
     return find_personal_data(docs, fit(docs))
