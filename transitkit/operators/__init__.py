@@ -11,5 +11,6 @@ for model fits, fitted MLlib models) and composes with ``DataFrame.transform``.
 * ``text``        -- tokenising, word counts, top words, approximate heavy hitters.
 * ``features``    -- feature choice, vector packing, label index, keyed split.
 * ``modeling``    -- L1 logistic fits, tuning, path, smallest all-zero penalty, scoring.
+* ``prefix_sums`` -- running totals within groups of any size.
 * ``metrics``     -- confusion cells, rates, errors, exact and binned ROC area, calibration.
 """

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitkit.operators.prefix_sums import totals_below
 from transitkit.session import store
 
 
@@ -140,40 +141,10 @@ def hard_label_auc(df: DataFrame, by: Sequence[str] = (), label: str = "label",
     return agg.select(*by, _balanced(F.col("tp"), F.col("fn"), F.col("tn"), F.col("fp")).alias("hard_label_auc"))
 
 
-def _with_below(pairs: DataFrame, by: list[str], score: str, counts: Sequence[str]) -> DataFrame:
-    """``pairs`` with ``<c>_below`` for each count column ``c``: its total over
-    the group's rows with smaller scores.  (by, score) must be distinct.
-
-    The prefix sum is split in two: within a range partition (a window over
-    that partition's rows of one group) and across partitions (offsets from a
-    table of one row per partition and group, so its size is bounded by
-    partitions + groups).  Storing the ranges runs one job when the plan is
-    built.
-    """
-    spark = pairs.sparkSession
-    n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Range ids come from sampled bounds; both branches below must see the
-    # same ids, so the ranged table is stored once.
-    ranged = store(pairs.repartitionByRange(n_ranges, *[F.col(c) for c in by], F.col(score))
-                   .withColumn("_range", F.spark_partition_id()), "score_ranges")
-    within = Window.partitionBy("_range", *by).orderBy(score) \
-                   .rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumns({f"_here_{c}": F.coalesce(F.sum(c).over(within), F.lit(0)) for c in counts})
-    range_totals = ranged.groupBy(*by, "_range").agg(*[F.sum(c).alias(f"_range_{c}") for c in counts])
-    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = range_totals.select(*by, "_range", *[
-        F.coalesce(F.sum(f"_range_{c}").over(earlier), F.lit(0)).alias(f"_before_{c}") for c in counts])
-    # at most ranges + groups rows; stored, so that Spark knows it is small and
-    # does not shuffle the per-score rows again
-    joined = local.join(store(offsets, "score_offsets"), on=[*by, "_range"], how="inner")
-    return joined.select(*pairs.columns, *[(F.col(f"_before_{c}") + F.col(f"_here_{c}")).alias(f"{c}_below")
-                                           for c in counts])
-
-
 def _auc_from_counts(pairs: DataFrame, by: list[str], score: str) -> DataFrame:
     """ROC area from ``(by, score, pos, neg)`` rows with distinct (by, score)."""
     wins = F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg").cast("double") / 2)
-    sums = _with_below(pairs, by, score, ["neg"]).groupBy(*by).agg(
+    sums = totals_below(pairs, by, [score], ["neg"]).groupBy(*by).agg(
         F.sum("pos").cast("bigint").alias("n_pos"), F.sum("neg").cast("bigint").alias("n_neg"),
         F.sum(wins).alias("_wins"))
     denom = F.col("n_pos").cast("double") * F.col("n_neg").cast("double")
@@ -242,7 +213,7 @@ def best_f1_threshold(df: DataFrame, by: Sequence[str], probability: str = "prob
         _f1(cells["tp"], cells["fp"], cells["fn"]).alias("f1_default")), "group_totals")
     pairs = rows.groupBy(*by, probability).agg(F.sum(_pos(label)).alias("pos"), F.sum(_neg(label)).alias("neg"))
     tp, fp = F.col("_n_pos") - F.col("pos_below"), F.col("_n_neg") - F.col("neg_below")
-    tried = _with_below(pairs, list(by), probability, ["pos", "neg"]).where(F.col(probability).isNotNull()) \
+    tried = totals_below(pairs, list(by), [probability], ["pos", "neg"]).where(F.col(probability).isNotNull()) \
         .join(totals, on=list(by), how="inner")
     best = tried.groupBy(*by).agg(F.max(F.struct(
         _f1(tp, fp, F.col("_n_pos") - tp).alias("f1"), F.col(probability).alias("threshold"),
