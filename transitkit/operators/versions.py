@@ -96,6 +96,31 @@ def settle_lag(raw: DataFrame, deliveries: DataFrame, classes: tuple[str, ...],
         F.max("lag").alias("max_lag_days"))
 
 
+def waiting_curve(raw: DataFrame, deliveries: DataFrame, opened: str, classes: tuple[str, ...], key: str = KEY,
+                  label: str = LABEL, updated: str = UPDATED) -> DataFrame:
+    """``days, n_waiting, n_settled, share_waiting``: the share of candidates
+    that still wait after so many days (the product-limit estimate).
+
+    Included are candidates whose first version is of class ``opened``.  They
+    wait until their first version of a class in ``classes`` or, if there is
+    none, at least until the latest update of the whole catalogue; then they
+    leave the count without being settled.  One aggregate per candidate, then
+    one row per waiting time.
+    """
+    dated = with_version_order(raw.select(key, label, updated, RELEASE), deliveries)
+    now = F.lit(raw.agg(F.max(updated)).first()[0]).cast(raw.schema[updated].dataType)
+    version = F.struct(*ORDER_COLUMNS, F.col(label).alias("d"))
+    settled = F.col(label).isin(list(classes))
+    ends = dated.groupBy(key).agg(F.min(version).alias("first"), F.min(F.when(settled, version)).alias("settled")) \
+        .where(F.col("first.d") == opened)
+    waited = F.timestamp_diff("DAY", F.col("first._o_updated"), F.coalesce("settled._o_updated", now))
+    by_days = ends.groupBy(waited.alias("days")).agg(F.count("*").alias("n"), F.count("settled").alias("n_settled"))
+    later = Window.orderBy("days").rowsBetween(0, Window.unboundedFollowing)  # one row per day
+    counted = by_days.select("days", F.sum("n").over(later).alias("n_waiting"), "n_settled").where("n_settled > 0")
+    so_far = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    return counted.withColumn("share_waiting", F.product(1 - F.col("n_settled") / F.col("n_waiting")).over(so_far))
+
+
 def version_history(raw: DataFrame, deliveries: DataFrame, key: str = KEY, label: str = LABEL,
                     release: str = RELEASE, updated: str = UPDATED) -> DataFrame:
     """Every distinct version of every candidate, in order: ``key, version``

@@ -5,8 +5,8 @@ from __future__ import annotations
 
 
 def oracle_queries() -> dict[str, str]:
-    from transitkit.plans import catalogue, cleaning, evaluation, notes, review
+    from transitkit.plans import catalogue, cleaning, evaluation, notes, review, scores, vetting
     found: dict[str, str] = {}
-    for module in (catalogue, notes, evaluation, cleaning, review):
+    for module in (catalogue, notes, evaluation, cleaning, review, scores, vetting):
         found.update(getattr(module, "REFERENCE_SQL", {}))
     return found

@@ -11,6 +11,7 @@ from transitkit.functions.columns import is_numeric_type, zero_if_missing
 from transitkit.operators import metrics
 from transitkit.operators.ephemerides import EPHEMERIS, ephemeris_matches
 from transitkit.operators.filtering import filter_classes
+from transitkit.operators.sky import sky_neighbours
 from transitkit.operators.versions import latest_versions
 from transitkit.plans.catalogue import LATEST_CANDIDATE_VERSIONS_SQL
 from transitkit.session import run_folder, store
@@ -81,6 +82,14 @@ def ephemeris_match_job(spark: SparkSession, folder: str) -> DataFrame:
     return ephemeris_matches(store(latest_versions(raw, read_table(spark, folder, DELIVERIES)), "current_ephemerides"))
 
 
+def sky_neighbour_report(spark: SparkSession, folder: str, arcseconds: float = 60.0) -> DataFrame:
+    """Candidates so close in the sky to one on another star that the light of
+    both can reach the same pixels, with the nearest of them."""
+    raw = read_table(spark, folder, CATALOGUE).select(KEY, "kepid", "ra", "dec", RELEASE, UPDATED)
+    current = store(latest_versions(raw, read_table(spark, folder, DELIVERIES)), "current_positions")
+    return sky_neighbours(current, arcseconds=arcseconds)
+
+
 # Reference SQL (DuckDB) stating what each report returns; tests compare.
 RELEASE_SCORE_REFRESH_SQL = f"""
 SELECT c.koi_tce_delivname AS delivname, c.rowid, c.updated_at, s.last_scored_at
@@ -138,7 +147,17 @@ SELECT rowid, kepid, koi_fpflag_ec, count(*) AS n_matches,
 FROM p WHERE least(apart % period, period - apart % period) <= half
 GROUP BY rowid, kepid, koi_fpflag_ec"""
 
+SKY_NEIGHBOUR_REPORT_SQL = f"""
+WITH c AS (SELECT rowid, kepid, ra, dec, radians(ra) AS x, radians(dec) AS y FROM ({LATEST_CANDIDATE_VERSIONS_SQL})),
+p AS (
+  SELECT a.rowid, a.kepid, b.rowid AS other,
+         3600 * degrees(2 * asin(sqrt(sin((a.y - b.y) / 2) ^ 2 + cos(a.y) * cos(b.y) * sin((a.x - b.x) / 2) ^ 2))) AS apart
+  FROM c a JOIN c b ON a.kepid <> b.kepid AND abs(a.dec - b.dec) < 0.017)
+SELECT rowid, kepid, count(*) AS n_neighbours, first(other ORDER BY apart, other) AS nearest_rowid, min(apart) AS separation
+FROM p WHERE apart <= 60 GROUP BY rowid, kepid"""
+
 REFERENCE_SQL = {
+    "sky_neighbour_report": SKY_NEIGHBOUR_REPORT_SQL,
     "ephemeris_match_job": EPHEMERIS_MATCH_JOB_SQL,
     "release_score_refresh": RELEASE_SCORE_REFRESH_SQL,
     "decision_threshold_choice": DECISION_THRESHOLD_CHOICE_SQL,
