@@ -1,39 +1,39 @@
 """Removal of passages that repeat anywhere in a corpus.
 
-Windows grow by doubling.  At half the window length only anchors are
-compared: in every full window the half window with the smallest hash.  Equal
-full windows have equal anchors, so an anchor that occurs once rules out all
-windows around it, and only the windows of repeated anchors are compared at
-twice the length, where the search ends: longer repeats are made of those.
-
-Skew: a task first settles the repeats among its own documents and passes on
-only the first of equal windows, so a passage copied into a third of all
-documents reaches the shuffle once per task.  The later steps sort and stream,
-whatever the size of a group.
+Windows grow by doubling.  At half the window length only anchors are counted:
+in every full window the half window with the smallest hash.  Equal full windows
+have equal anchors, so an anchor that occurs once rules out all windows around
+it.  Only the windows of repeated anchors are extended to twice the length,
+hashed whole and compared, and there the search ends: longer repeats are made
+of those.
+
+Skew: a task settles among its own documents what it can.  Of an anchor that it
+finds twice it passes on a single note that it repeats, and of equal windows
+only the first.  A phrase or passage held by a third of all documents thus meets
+once per slice of 4 MB of text, and windows that share a phrase but differ go to
+different tasks.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitkit.llm.rows import KEY, read_documents, shown_id, text_bytes, text_slices, with_key
-from transitkit.llm.windows import WordHashes, doubled, window_hashes
+from transitkit.llm.windows import WordHashes, mixed, window_hashes
 
 WINDOW = 20
 
-#: Bytes of a full window's hash that travel beside its anchor's 64-bit hash.
-HASH_BYTES = 6
-
-_RUNS = "anchor bigint, _id bigint, place bigint, n int, windows binary"
-_WINDOWS = "anchor bigint, window bigint, _id bigint, place bigint, n int"
-_SPANS = "_id bigint, _tag int, start int, n int"
+_ANCHORS = "anchor bigint, _id bigint, _tag int, start int, n int"
+_WINDOWS = "window bigint, second bigint, _id bigint, _tag int, start int, n int"
+_PIECE = 4 << 20
+_BLANK = re.compile(rb"\s")
 
 
 def _starts_of_runs(*columns: np.ndarray) -> np.ndarray:
@@ -44,144 +44,110 @@ def _starts_of_runs(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _anchor_runs(window: int):
-    """Documents to runs of neighbouring windows that share an anchor.
+def _word_hashes(text: bytes, hashes: WordHashes) -> np.ndarray:
+    """One hash per word; a long text is split piece by piece."""
+    found, at = [], 0
+    while at < len(text):
+        blank = _BLANK.search(text, at + _PIECE)
+        end = blank.start() if blank else len(text)
+        words = text[at:end].split()
+        found.append(hashes.of(words, len(words)))
+        at = end
+    return np.concatenate(found) if found else np.zeros(0, dtype=np.uint64)
+
+
+def _smallest_half(halves: np.ndarray, inside: int) -> np.ndarray:
+    """For each full window, the place of the smallest of its ``inside`` half windows."""
+    views = np.lib.stride_tricks.sliding_window_view(halves, inside)
+    parts = [views[k:k + 65_536].argmin(axis=1) for k in range(0, len(views), 65_536)]
+    return np.arange(len(views)) + np.concatenate(parts)
+
+
+class _Slice:
+    """The different documents of one slice, by id, with their words hashed."""
+
+    def __init__(self, part: pa.RecordBatch, hashes: WordHashes):
+        ids, tags = (part.column(part.schema.get_field_index(k)).to_numpy() for k in KEY)
+        order = np.lexsort((tags, ids))
+        first = _starts_of_runs(ids[order], tags[order])  # a row delivered twice is one document
+        self.rows = order[first]
+        self.ids, self.tags = ids[self.rows], tags[self.rows]
+        texts = text_bytes(part)
+        self.words = [_word_hashes(texts[i], hashes) for i in self.rows]
 
-    A run with hashes still has to be compared; one without is settled: all
-    its windows occur earlier among the documents of the same task slice."""
-    half = (window + 1) // 2
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _batch(schema: str, *columns: np.ndarray) -> pa.RecordBatch:
+    names, kinds = zip(*(c.split() for c in schema.split(", ")))
+    return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64 if k == "bigint" else np.int32)) for c, k in zip(columns, kinds)], names=names)
+
+
+def _by_slice(one_slice):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             for part in text_slices(batch):
-                found = one_slice(part, hashes)
+                found = one_slice(part, _Slice(part, hashes))
                 if found is not None:
                     yield found
+    return run
 
-    def one_slice(part: pa.RecordBatch, hashes: WordHashes) -> pa.RecordBatch | None:
-        ids, tags = (part.column(part.schema.get_field_index(k)).to_numpy() for k in KEY)
-        order = np.lexsort((tags, ids))
-        ids, tags = ids[order], tags[order]
-        texts = text_bytes(part)
-        first = _starts_of_runs(ids, tags)  # a row delivered twice is one document
-        ids, tags = ids[first], tags[first]
-        words = [texts[order[i]].split() for i in first]
-        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-        items = hashes.of(chain.from_iterable(words), int(sizes.sum()))
-        ends = np.cumsum(sizes)
-        doc = np.repeat(np.arange(len(words)), np.maximum(sizes - window + 1, 0))
-        if not len(doc):
+
+def _anchor_runs(window: int):
+    """Documents to runs of ``n`` neighbouring windows that share an anchor.
+
+    An anchor found twice in the slice is repeated for sure: its runs get keys
+    of their own, negative ``n``, and one row of ``n`` 0 tells the other tasks."""
+    half = (window + 1) // 2
+
+    def one_slice(_: pa.RecordBatch, docs: _Slice) -> pa.RecordBatch | None:
+        found = []
+        for doc, items in enumerate(docs.words):
+            if len(items) >= window:
+                halves = window_hashes(items, half)
+                place = _smallest_half(halves, window - half + 1)
+                start = _starts_of_runs(place)
+                found.append((halves[place[start]], np.full(len(start), doc), start, np.diff(np.append(start, len(place)))))
+        if not found:
+            return None
+        anchor, doc, start, n = (np.concatenate(c) for c in zip(*found))
+        values, at, count = np.unique(anchor, return_inverse=True, return_counts=True)
+        twice = count[at] > 1
+        key = np.where(twice, mixed(anchor, (doc.astype(np.uint64) << np.uint64(32)) | start.astype(np.uint64)), anchor)
+        told = values[count > 1]
+        none = np.zeros(len(told), dtype=np.int64)
+        return _batch(_ANCHORS, np.append(key, told).view(np.int64), np.append(docs.ids[doc], none), np.append(docs.tags[doc], none),
+                      np.append(start, none), np.append(np.where(twice, -n, n), none))
+    return _by_slice(one_slice)
+
+
+def _full_windows(window: int):
+    """Documents with their runs of windows to the windows' whole hashes.
+
+    Of equal windows in a slice the first is sent to be compared; the others
+    start later for sure and leave as runs without a hash (``n`` negative)."""
+    def one_slice(part: pa.RecordBatch, docs: _Slice) -> pa.RecordBatch | None:
+        runs = part.column(part.schema.get_field_index("runs"))
+        found = []
+        for doc, (row, items) in enumerate(zip(docs.rows, docs.words)):
+            start, n = (runs[int(row)].values.field(c).to_numpy() for c in ("start", "n"))
+            at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+            at.sort()
+            full = window_hashes(items, window)[at]
+            # a second hash from other word hashes: 128 bits in all
+            other = window_hashes(mixed(items, items), window)[at]
+            found.append((full, other, np.full(len(at), doc), at))
+        if not found:
             return None
-        begin = ends - sizes
-        start = np.arange(len(doc)) - np.repeat(np.cumsum(np.maximum(sizes - window + 1, 0))
-                                                - np.maximum(sizes - window + 1, 0), np.maximum(sizes - window + 1, 0))
-        at = begin[doc] + start                       # of each window inside ``items``
-        level = window_hashes(items, half)
-        full = doubled(level, half)[at] if window == 2 * half else window_hashes(items, window)[at]
-        anchor = at + np.lib.stride_tricks.sliding_window_view(level, window - half + 1)[at].argmin(axis=1)
-        _, firsts = np.unique(full, return_index=True)
-        settled = np.ones(len(full), dtype=bool)
-        settled[firsts] = False
-        rows = _starts_of_runs(doc, anchor, settled)
+        full, other, doc, at = (np.concatenate(c) for c in zip(*found))
+        order = np.lexsort((other, full))  # stable: equal windows stay by document and place
+        later = np.ones(len(full), dtype=bool)
+        later[order[_starts_of_runs(full[order], other[order])]] = False
+        rows = _starts_of_runs(doc, at - np.arange(len(at)), later, np.where(later, 0, np.arange(len(at))))
         n = np.diff(np.append(rows, len(full)))
-        done = settled[rows]
-        sent = full[~settled].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
-        offsets = np.append(0, np.cumsum(np.where(done, 0, n) * HASH_BYTES)).astype(np.int32)
-        key = np.where(done, full[rows], level[anchor[rows]]).view(np.int64)
-        place = (tags[doc[rows]].astype(np.int64) << 32) | start[rows]
-        binary = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(sent)])
-        return pa.RecordBatch.from_arrays(
-            [pa.array(key), pa.array(ids[doc[rows]]), pa.array(place), pa.array(n.astype(np.int32)), binary],
-            names=["anchor", "_id", "place", "n", "windows"])
-
-    return runs
-
-
-def _windows_of_repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From runs sorted by anchor: the single windows of anchors that occur in
-    two runs or more, and the settled runs as they are (window -1)."""
-    held: pa.RecordBatch | None = None  # the last run so far, which the next batch may repeat
-    repeated = False                    # whether that run's anchor has occurred before
-
-    def expanded(rows: pa.Table) -> pa.RecordBatch:
-        n = rows["n"].to_numpy()
-        sent = rows["windows"].combine_chunks()
-        size = pa.compute.binary_length(sent).to_numpy(zero_copy_only=False) // HASH_BYTES
-        times = np.maximum(size, 1)
-        raw = np.frombuffer(b"".join(sent.to_pylist()), dtype=np.uint8).reshape(-1, HASH_BYTES)
-        wide = np.zeros((len(raw), 8), dtype=np.uint8)
-        wide[:, :HASH_BYTES] = raw
-        window = np.full(int(times.sum()), -1, dtype=np.int64)
-        compared = np.repeat(size > 0, times)
-        window[compared] = wide.view("<i8").ravel()
-        step = np.arange(len(window)) - np.repeat(np.cumsum(times) - times, times)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(rows["anchor"].to_numpy(), times)), pa.array(window),
-             pa.array(np.repeat(rows["_id"].to_numpy(), times)), pa.array(np.repeat(rows["place"].to_numpy(), times) + step),
-             pa.array(np.where(compared, 1, np.repeat(n, times)).astype(np.int32))],
-            names=["anchor", "window", "_id", "place", "n"])
-
-    def kept(rows: pa.Table, anchors: np.ndarray, before: bool, last: bool) -> pa.Table:
-        """The runs to compare; without ``last`` the final row waits."""
-        same = anchors[1:] == anchors[:-1]
-        keep = np.append(before, same) | np.append(same, False)
-        keep |= pa.compute.binary_length(rows["windows"]).to_numpy() == 0
-        return rows.filter(pa.array(keep if last else keep[:-1])) if last else rows.slice(0, len(keep) - 1).filter(pa.array(keep[:-1]))
-
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = pa.Table.from_batches([batch] if held is None else [held, batch])
-        anchors = rows["anchor"].to_numpy()
-        out = kept(rows, anchors, repeated, last=False)
-        repeated = bool(anchors[-1] == anchors[-2]) if len(anchors) > 1 else repeated
-        held = batch.slice(batch.num_rows - 1)
-        for k in range(0, out.num_rows, 50_000):
-            yield expanded(out.slice(k, 50_000))
-    if held is not None:
-        out = kept(pa.Table.from_batches([held]), held.column(0).to_numpy(), repeated, last=True)
-        if out.num_rows:
-            yield expanded(out)
-
-
-def _later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From windows sorted by hash, then place: those that also start earlier,
-    neighbours joined to spans of window starts."""
-    first = None  # hash and place of the current group's first window
-
-    def spans(found: list[np.ndarray]) -> pa.RecordBatch:
-        ids, place, n = (np.concatenate(x) for x in zip(*found))
-        order = np.lexsort((place, ids))
-        ids, place, n = ids[order], place[order], n[order]
-        new = np.ones(len(ids), dtype=bool)
-        new[1:] = (ids[1:] != ids[:-1]) | (place[1:] != place[:-1] + n[:-1])
-        rows = np.flatnonzero(new)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(ids[rows]), pa.array((place[rows] >> 32).astype(np.int32)),
-             pa.array((place[rows] & 0xFFFFFFFF).astype(np.int32)),
-             pa.array(np.add.reduceat(n, rows).astype(np.int32))], names=["_id", "_tag", "start", "n"])
-
-    held, count = [], 0
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        anchor, window, ids, place, n = (c.to_numpy() for c in batch.columns)
-        if first is not None:
-            anchor, window, ids, place, n = (np.append(a, b) for a, b in zip(first, (anchor, window, ids, place, n)))
-        rows = _starts_of_runs(anchor, window)
-        head = np.repeat(rows, np.diff(np.append(rows, len(anchor))))
-        later = (window == -1) | (ids != ids[head]) | (place != place[head])
-        if first is not None:
-            later[0] = False  # judged with its own batch
-        held.append((ids[later], place[later], n[later]))
-        count += int(later.sum())
-        first = tuple(c[head[-1]:head[-1] + 1] for c in (anchor, window, ids, place, n))
-        if count > 500_000:
-            yield spans(held)
-            held, count = [], 0
-    if count:
-        yield spans(held)
+        spread = np.where(later[rows], mixed(full[rows], at[rows].astype(np.uint64)), full[rows])
+        return _batch(_WINDOWS, spread.view(np.int64), other[rows].view(np.int64), docs.ids[doc[rows]], docs.tags[doc[rows]], at[rows],
+                      np.where(later[rows], -n, n))
+    return _by_slice(one_slice)
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -190,9 +156,14 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     further up in the same one.  ``docs`` comes from :func:`rows.with_key`."""
     if window < 2:
         raise ValueError("a window has two words or more")
-    runs = docs.select(*KEY, "text").mapInArrow(_anchor_runs(window), _RUNS)
-    windows = runs.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_windows_of_repeated_anchors, _WINDOWS)
-    return windows.sortWithinPartitions("anchor", "window", "_id", "place").mapInArrow(_later_windows, _SPANS)
+    anchors = docs.select(*KEY, "text").mapInArrow(_anchor_runs(window), _ANCHORS)
+    known = F.sum(F.when(F.col("n") > 0, 1).otherwise(2)).over(Window.partitionBy("anchor"))
+    runs = anchors.withColumn("times", known).where("times > 1 AND n <> 0") \
+        .groupBy(*KEY).agg(F.collect_list(F.struct("start", F.abs("n").alias("n"))).alias("runs"))
+    windows = docs.join(runs, list(KEY)).select(*KEY, "text", "runs").mapInArrow(_full_windows(window), _WINDOWS)
+    place = F.struct("_id", "_tag", "start")
+    first = F.min(place).over(Window.partitionBy("window", "second"))
+    return windows.withColumn("first", first).where((F.col("n") < 0) | (place > F.col("first"))).select(*KEY, "start", F.abs("n").alias("n"))
 
 
 def _without_spans(window: int):
