@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import product
 
 import numpy as np
 
@@ -51,13 +52,45 @@ def test_repeats_in_other_forms_are_marked():
         assert not model.more_spans(marked + other, pd_.pattern_spans(marked + other)), other
 
 
-def test_weights_count_every_document_and_feature(spark):
+def test_weights_count_every_document_in_a_fixed_size(spark):
     docs = spark.range(30_000).selectExpr("id as doc_id", "concat('word', translate(id, '0123456789', 'abcdefghij'), ' ', 10000000 + id) as text")
     model = pd_.fit(docs)
-    assert sum(f.startswith("after word") for f in model.looks) == 30_000
     assert np.isclose(np.exp(model.labels[0]), 30_001 / 30_005)
+    after = np.exp(model.weights[:, 0]) * 30_002 - 0.5   # documents per bucket
+    assert model.weights.shape == (pd_.BUCKETS, 5)
+    assert np.isclose(after[model.weights[:, 0] != 0].sum(), 4 * 30_000)
     twice = pd_.fit(docs.union(docs))
-    assert np.allclose(twice.weights[twice.looks["digits 8"]][0], np.log(60_000.5 / 60_002))
+    digits = pd_.looks("x 12345678", 2, 10)[0]
+    assert np.isclose(twice.weights[digits][0], np.log(60_000.5 / 60_002), atol=1e-3)  # a word or two may share the bucket
+
+
+def all_labellings(own, pairs, weight):
+    """Marginals by adding up the weight of every labelling."""
+    total = np.zeros_like(own)
+    for labels in product(range(own.shape[1]), repeat=len(own)):
+        w = np.exp(sum(own[i, k] for i, k in enumerate(labels)) + sum(m[labels[i], labels[j]] for (i, j), m in zip(pairs, weight)))
+        for i, k in enumerate(labels):
+            total[i, k] += w
+    return total / total.sum(axis=1, keepdims=True)
+
+
+def test_marginals_match_all_labellings():
+    rng = np.random.default_rng(1)
+    chain, loop = [(0, 1), (1, 2), (1, 3), (3, 4)], [(0, 1), (1, 2), (2, 3), (0, 3), (1, 3)]
+    for pairs, strength, allowed in ((chain, 2.0, 2e-3), (loop, 0.3, 0.02)):
+        own, weight = rng.normal(size=(5, 3)), strength * rng.normal(size=(len(pairs), 3, 3))
+        assert np.abs(pd_.marginals(own, np.array(pairs), weight) - all_labellings(own, pairs, weight)).max() < allowed
+
+
+def test_field_of_a_text_matches_all_labellings(spark):
+    docs = spark.createDataFrame([(i, f"Call +1415555{i:04d}, order {i * 7919 + 10_000_000}, again 415 555 {i:04d}.") for i in range(100)], "doc_id bigint, text string")
+    model = pd_.fit(docs)
+    text = "Call +14155550007, order 77777777, again 415 555 0007."
+    spans = pd_.pattern_spans(text)
+    nodes = pd_.variables(text, spans)
+    parts = model.potentials(text, nodes, {(a, b) for a, b, _ in spans})
+    assert len(nodes) == 3 and len(parts[1]) == 3
+    assert np.abs(pd_.marginals(*parts) - all_labellings(*parts)).max() < 0.05
 
 
 def test_report_and_masking(spark):
