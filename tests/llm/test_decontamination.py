@@ -2,8 +2,6 @@ import hashlib
 import random
 import re
 
-import pytest
-
 from transitkit.llm import decontamination as dc
 
 
@@ -31,9 +29,7 @@ def brute_force(docs, items, window):
     return sorted(out, key=repr)
 
 
-@pytest.mark.parametrize("blocks", [20_000, 7])
-def test_matches_brute_force(spark, monkeypatch, blocks):
-    monkeypatch.setattr(dc, "BLOCK_WINDOWS", blocks)
+def test_matches_brute_force(spark):
     rng = random.Random(8)
     items = [(i, " ".join(rng.choice(["the", "of", "Été", f"r{rng.randint(0, 30)}"]) for _ in range(rng.randint(0, 12)))) for i in range(12)]
     items += [(3, "odd one"), (None, "nameless item here"), (90, None), (91, "Zebra!")]
@@ -41,17 +37,64 @@ def test_matches_brute_force(spark, monkeypatch, blocks):
             for i in range(40)]
     docs += [(None, "a ZEBRA-crossing"), (7, docs[7][1]), (77, "")]
     got = dc.contamination(spark.createDataFrame([(*d, "x") for d in docs], "doc_id bigint, text string, term string").repartition(3),
-                           spark.createDataFrame(items, "item_id bigint, text string"), window=5)
-    rows = [(r._id if r._id != -(1 << 63) else None, *r[2:]) for r in got.collect()]
+                           spark.createDataFrame(items, "item_id bigint, text string"), window=5).collect()
+    rows = [(r._id if r._id != -(1 << 63) else None, *r[2:-1]) for r in got]
     assert sorted(rows, key=repr) == brute_force(docs, items, 5)
+    assert all(r.n_near >= r.n_items for r in got) and any(r.n_near > r.n_items for r in got)
+
+
+def plain_matches(docs, phrases, slack):
+    """Starts of each phrase from every place of its rarest word, the other words up to ``slack`` places off."""
+    texts = {i: plain_words(t) for i, t in docs}
+    count = {}
+    for w in texts.values():
+        for word in w:
+            count[word] = count.get(word, 0) + 1
+    found = set()
+    for item, phrase in phrases:
+        first = min(range(len(phrase)), key=lambda k: (count.get(phrase[k], 0), k))
+        rank = sorted((count.get(p, 0), k) for k, p in enumerate(phrase))[0][1]
+        assert count.get(phrase[first], 0) == count.get(phrase[rank], 0)
+        ties = {k for k, p in enumerate(phrase) if count.get(p, 0) == count.get(phrase[first], 0)}
+        if len(ties) > 1:
+            continue  # any of them may be taken first
+        for doc, w in texts.items():
+            for place in (i for i, word in enumerate(w) if word == phrase[first]):
+                start = place - first
+                if start >= 0 and all(p in w[max(0, start + k - (slack if k != first else 0)):start + k + (slack if k != first else 0) + 1]
+                                      for k, p in enumerate(phrase)):
+                    found.add((doc, item, start, w[start:start + len(phrase)] == phrase))
+    return found
+
+
+def test_proximity_matches_plain_version(spark):
+    rng = random.Random(11)
+    words = "a b c d e f g h".split()
+    docs = [(i, " ".join(rng.choices(words, weights=range(1, 9), k=rng.randint(0, 60)))) for i in range(60)]
+    phrases = [(str(i), rng.choices(words, weights=range(1, 9), k=3)) for i in range(30)]
+    index = dc.position_index(spark.createDataFrame(docs, "doc_id bigint, text string").repartition(3))
+    windows = spark.createDataFrame(phrases, "item string, phrase array<string>")
+    for slack in (0, 1, 2):
+        expected = plain_matches(docs, phrases, slack)
+        items = {m[1] for m in expected}
+        got = {(r._id, r["item"], r.start, r.exact) for r in dc.find_passages(index, windows, slack).collect() if r["item"] in items}
+        assert len(expected) > 50 and got == expected
 
 
 def test_proximity_allows_words_to_move(spark):
     docs = spark.createDataFrame([(1, "x alpha big beta gamma"), (2, "alpha beta gamma"), (3, "alpha one two three beta gamma")], "doc_id bigint, text string")
     windows = dc.benchmark_windows(spark.createDataFrame([(1, "alpha beta gamma")], "item_id bigint, text string"))
     index = dc.position_index(docs)
-    assert {r._id for r in dc.find_passages(index, windows).collect()} == {2}
-    assert {r._id for r in dc.find_passages(index, windows, slack=1).collect()} == {1, 2}
+    assert {(r._id, r.exact) for r in dc.find_passages(index, windows).collect()} == {(2, True)}
+    assert {(r._id, r.exact) for r in dc.find_passages(index, windows, slack=1).collect()} == {(1, False), (2, True)}
+
+
+def test_documents_with_clashing_columns_are_dropped_whole(spark):
+    rows = [(1, "holds the test phrase", 5, "a"), (1, "holds the test phrase", 6, "b"), (2, None, 7, "c"), (None, "", 8, "d"), (None, "free", 9, "e")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, _id int, _id_of_hit string")
+    kept = dc.drop_contaminated(docs, spark.createDataFrame([("x", "Test Phrase")], "item_id string, text string"))
+    assert kept.schema == docs.schema
+    assert sorted(map(tuple, kept.collect()), key=lambda r: r[2]) == rows[2:]
 
 
 def test_empty_tables(spark):

@@ -6,6 +6,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from transitkit.llm import near_duplicates as nd
+from transitkit.llm.rows import NULL_ID
 from transitkit.llm.components import connected_components
 from transitkit.llm.hamming import signed, table_masks
 
@@ -107,15 +108,15 @@ def test_documents(spark):
     want = components(sorted(set(prints.values())), lambda a, b: (a ^ b).bit_count() <= 4)
     least = {}
     for (i, _), p in prints.items():
-        least[want[p]] = min(least.get(want[p], 1 << 62), nd.NULL_ID if i is None else i)
+        least[want[p]] = min(least.get(want[p], 1 << 62), NULL_ID if i is None else i)
     got = nd.near_duplicates(docs).collect()
     assert len(got) == len(rows)
     by_id = {r._id: (r.fingerprint, r.component_id) for r in got}
     for (i, _), p in prints.items():
-        assert by_id[nd.NULL_ID if i is None else i] == (signed(p), least[want[p]])
+        assert by_id[NULL_ID if i is None else i] == (signed(p), least[want[p]])
     kept = nd.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id if r.doc_id is not None else nd.NULL_ID for r in kept.collect()) == sorted(set(least.values()))
+    assert sorted(r.doc_id if r.doc_id is not None else NULL_ID for r in kept.collect()) == sorted(set(least.values()))
 
 
 def test_empty_table(spark):

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from transitkit.llm.components import connected_components
 from transitkit.llm.hamming import key_blocks, table_keys, table_masks
-from transitkit.llm.rows import KEY, NULL_ID, free_name, read_documents, shown_id, text_bytes, with_key
+from transitkit.llm.rows import KEY, one_row_each, read_documents, shown_id, text_bytes, with_key
 from transitkit.session import store
 
 SHINGLE_WORDS = 4
@@ -240,10 +240,6 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one of
-    smallest id; a row delivered twice stays once."""
-    firsts = near_duplicates(docs).where("is_first").select(*[F.col(k).alias(f"{k}_of_first") for k in KEY]).distinct()
-    tag = free_name(docs, "_tag")
-    tagged = docs.withColumn(tag, F.crc32(F.coalesce("text", F.lit(""))).bitwiseAND(0x7FFFFFFF).cast("int"))
-    same = (F.coalesce(tagged["doc_id"].cast("bigint"), F.lit(NULL_ID)) == F.col("_id_of_first")) \
-        & (tagged[tag] == F.col("_tag_of_first"))
-    return tagged.join(firsts, same, "left_semi").dropDuplicates(["doc_id", tag]).drop(tag)
+    smallest id.  All columns are kept.  NULL and empty texts are one group; a
+    row delivered twice stays once."""
+    return one_row_each(docs, near_duplicates(docs).where("is_first"))

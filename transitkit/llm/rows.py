@@ -36,12 +36,23 @@ def shown_id(column: str = "_id") -> Column:
     return F.nullif(F.col(column), F.lit(NULL_ID))
 
 
-def free_name(df: DataFrame, wanted: str) -> str:
-    """``wanted``, lengthened until no column of ``df`` has that name."""
-    taken = {c.lower() for c in df.columns}
-    while wanted.lower() in taken:
-        wanted += "_"
-    return wanted
+def _matching(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Rows of ``docs`` joined to ``keys`` (columns of :data:`KEY`) without a
+    clash of names: the rows travel as one column."""
+    text = F.coalesce(docs["text"], F.lit(""))
+    packed = docs.select(F.coalesce(docs["doc_id"].cast("bigint"), F.lit(NULL_ID)).alias("_id"),
+                         F.crc32(text).bitwiseAND(0x7FFFFFFF).cast("int").alias("_tag"), F.struct("*").alias("row"))
+    return packed.join(keys.select(*KEY).distinct(), list(KEY), how)
+
+
+def without_documents(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose key isn't in ``found``."""
+    return _matching(docs, found, "left_anti").select("row.*")
+
+
+def one_row_each(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each key in ``found``."""
+    return _matching(docs, found, "left_semi").dropDuplicates(list(KEY)).select("row.*")
 
 
 def text_slices(batch: pa.RecordBatch, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
