@@ -93,7 +93,9 @@ def find_passages(index: DataFrame, windows: DataFrame, slack: int = 0) -> DataF
     both = _near(starts.where("next IS NOT NULL").withColumn("expected", expected(F.col("next"))), second, slack, "left_semi")
     left = store(starts.where("next IS NULL").union(both.select(*starts.columns)).select(*KEY, "window", "start").distinct(), "passage_starts")
     entries = left.join(ranked, "window").select(*left.columns, "item", "length", F.explode("lists").alias("entry"))
-    met = _near(entries.withColumn("expected", expected(F.col("entry"))), index, slack, "inner")
+    # few documents are left; their keys are stored, so that Spark knows how few
+    held = index.join(store(left.select(*KEY).distinct(), "passage_documents"), list(KEY), "left_semi")
+    met = _near(entries.withColumn("expected", expected(F.col("entry"))), held, slack, "inner")
     here = F.col("found") == F.col("expected.place")
     return met.groupBy(*KEY, "window", "start", "item", "length").agg(
         F.count_distinct("entry.at").alias("met"), F.count_distinct(F.when(here, F.col("entry.at"))).alias("in_place")) \
