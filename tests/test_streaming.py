@@ -97,6 +97,28 @@ def test_compacted_log_reads_the_same(spark, data_root, scratch):
     assert rows_of(final.collect()) == rows_of(profiling.value_counts(raw, "koi_disposition").collect())
 
 
+def test_unfinished_base_is_not_read(spark, scratch):
+    """A stop while a base is written leaves some of its files."""
+    from transitkit.streaming.log import compact, read_current
+    rows = spark.range(10).selectExpr("id", "id * 2 AS n")
+    for batch in (0, 1):
+        rows.where(f"id % 2 = {batch}").write.parquet(f"{scratch}/log/batch={batch}")
+    rows.limit(3).write.parquet(f"{scratch}/log/_compacted/upto=1")
+    assert read_current(spark, f"{scratch}/log", "id", rows.schema).count() == 10
+    assert compact(spark, f"{scratch}/log", "id", rows.schema) == 1
+    assert rows_of(read_current(spark, f"{scratch}/log", "id", rows.schema).collect()) == rows_of(rows.collect())
+
+
+def test_merge_after_a_stop_in_the_first_ledger_write(spark, data_root, scratch):
+    raw = spark.read.parquet(f"{data_root}/odd/koi_cumulative.parquet").limit(200)
+    deliveries = spark.read.parquet(f"{data_root}/odd/koi_deliveries.parquet")
+    columns = ["koi_period", "koi_ror", "koi_ror_err1", "koi_ror_err2"]
+    os.makedirs(f"{scratch}/table/_ledger/_temporary/0")
+    assert merge_batch(spark, raw, "first", deliveries, f"{scratch}/table", columns)
+    assert not merge_batch(spark, raw, "first", deliveries, f"{scratch}/table", columns)
+    assert read_cleaned_table(spark, f"{scratch}/table").count() > 0
+
+
 def test_word_counts_and_outcomes_resume_with_automatic_compaction(spark, data_root, scratch, monkeypatch):
     from transitkit.operators import metrics
     from transitkit.streaming import log

@@ -141,10 +141,10 @@ def hard_label_auc(df: DataFrame, by: Sequence[str] = (), label: str = "label",
     return agg.select(*by, _balanced(F.col("tp"), F.col("fn"), F.col("tn"), F.col("fp")).alias("hard_label_auc"))
 
 
-def _auc_from_counts(pairs: DataFrame, by: list[str], score: str) -> DataFrame:
-    """ROC area from ``(by, score, pos, neg)`` rows with distinct (by, score)."""
+def _auc_from_counts(summed: DataFrame, by: list[str]) -> DataFrame:
+    """ROC area from ``(by, pos, neg, neg_below)`` rows, one per score."""
     wins = F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg").cast("double") / 2)
-    sums = totals_below(pairs, by, [score], ["neg"]).groupBy(*by).agg(
+    sums = summed.groupBy(*by).agg(
         F.sum("pos").cast("bigint").alias("n_pos"), F.sum("neg").cast("bigint").alias("n_neg"),
         F.sum(wins).alias("_wins"))
     denom = F.col("n_pos").cast("double") * F.col("n_neg").cast("double")
@@ -163,7 +163,7 @@ def roc_auc(df: DataFrame, score: str = "raw_margin", by: Sequence[str] = (), la
     grouped, keys = _with_group(df, by)
     pairs = (labelled(grouped, label).groupBy(*keys, score)
              .agg(F.sum(_pos(label)).alias("pos"), F.sum(_neg(label)).alias("neg")))
-    result = _auc_from_counts(pairs, keys, score)
+    result = _auc_from_counts(totals_below(pairs, keys, [score], ["neg"]), keys)
     return result if by else _without_group(result)
 
 
@@ -188,7 +188,9 @@ def approx_roc_auc(df: DataFrame, score: str = "raw_margin", by: Sequence[str] =
         F.get("_cuts", at + step - 1) < F.col(score), at + step).otherwise(at))
     binned = (rows.join(cuts, on=by, how="inner").groupBy(*by, below.alias("_bin"))
               .agg(F.sum(_pos(label)).alias("pos"), F.sum(_neg(label)).alias("neg")))
-    result = _auc_from_counts(binned, by, "_bin")
+    # a group has at most ``bins`` rows here, so a plain window is enough
+    earlier = Window.partitionBy(*by).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    result = _auc_from_counts(binned.withColumn("neg_below", F.coalesce(F.sum("neg").over(earlier), F.lit(0))), by)
     return _without_group(result.select(*by, F.col("auc").alias("auc_approx")))
 
 

@@ -24,11 +24,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from transitkit.functions.columns import is_settled
 from transitkit.operators import cleaning
 from transitkit.operators.versions import ORDER_COLUMNS, latest_by_key, latest_versions
+from transitkit.sources.files import read_if_any
 from transitkit.sources.tables import KEY, LABEL, SETTLED_CLASSES
 
 SETTLED_FLAG = "_settled"
@@ -36,12 +36,8 @@ SETTLED_FLAG = "_settled"
 
 def _ledger(spark: SparkSession, table: str) -> list[tuple[int, str, int]]:
     """``(number, batch id, base)`` of the merged batches, in order."""
-    try:
-        rows = spark.read.parquet(f"{table}/_ledger").collect()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":  # only a missing ledger is an empty one
-            raise
-        return []
+    ledger = read_if_any(spark, f"{table}/_ledger")  # a folder without files is an empty ledger, too
+    rows = [] if ledger is None else ledger.collect()
     return sorted((int(r["number"]), str(r["batch_id"]), int(r["base"])) for r in rows)
 
 
