@@ -1,6 +1,6 @@
 import random
 
-from transitkit.llm.fingerprints import add_fingerprints, fingerprint, likeness, within_radius
+from transitkit.llm.fingerprints import add_fingerprints, fingerprint, likeness, neighbour_counts, within_radius
 from transitkit.llm.windows import WordHashes
 from pyspark.sql import functions as F
 
@@ -43,3 +43,13 @@ def test_columns_and_odd_rows(spark):
     assert rows[0].asDict().keys() == {"doc_id", "x", "y", "near"}
     assert rows[0].x == "0" * 32 and rows[0].y == rows[1].y and rows[0].near == 1.0
     assert add_fingerprints(df.limit(0), {"text": "x"}).count() == 0
+
+
+def test_neighbours_are_counted_with_copies(spark):
+    rng = random.Random(6)
+    base = [rng.getrandbits(128) for _ in range(5)]
+    values = [b ^ (1 << rng.randrange(128)) ^ (1 << rng.randrange(128)) for b in base for _ in range(12)] * 2
+    prints = [f"{v:032x}" for v in values]
+    df = spark.createDataFrame([(p,) for p in prints], "fingerprint string")
+    got = {r.fingerprint: r.n_near for r in neighbour_counts(df, df.limit(30), 3).collect()}
+    assert got == {q: sum(bits(q, p) <= 3 for p in prints) for q in set(prints[:30])}

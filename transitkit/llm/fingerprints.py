@@ -88,3 +88,12 @@ def within_radius(fingerprints: DataFrame, queries: DataFrame, radius: int) -> D
     distance = _distance(F.col("query"), F.col("fingerprint"))
     return keyed(known, "fingerprint").join(keyed(asked, "query"), "k").where(distance <= radius) \
         .select("query", "fingerprint", distance.alias("distance")).distinct()
+
+
+def neighbour_counts(fingerprints: DataFrame, queries: DataFrame, radius: int) -> DataFrame:
+    """``fingerprint, n_near``: for each distinct fingerprint of ``queries``, how
+    many rows of ``fingerprints`` have one within ``radius`` bits.  Rows of equal
+    fingerprint are counted before the search, so copies add no work."""
+    copies = fingerprints.groupBy("fingerprint").agg(F.count("*").alias("n"))
+    return within_radius(fingerprints, queries, radius).join(copies, "fingerprint").groupBy("query") \
+        .agg(F.sum("n").alias("n_near")).withColumnRenamed("query", "fingerprint")

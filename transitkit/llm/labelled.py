@@ -17,10 +17,13 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, per_value: i
     """``text, label`` of up to ``per_value`` training documents for each value
     of the column ``label``, chosen by a hash of the id.
 
-    Held-out documents and NULL ids, labels and texts are left out."""
+    Held-out documents and NULL ids, labels and texts are left out.  More than
+    100 label values are an error: such a column holds no grades."""
     known = labels.where(~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull() & F.col(label).isNotNull()) \
         .select("doc_id", F.col(label).cast("int").alias("label")).distinct()
-    values = [r.label for r in known.select("label").distinct().orderBy("label").limit(100).collect()]
+    values = [r.label for r in known.select("label").distinct().orderBy("label").limit(101).collect()]
+    if len(values) > 100:
+        raise ValueError(f"the column {label} has more than 100 values")
     chosen = None
     for value in values:
         some = known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_value)

@@ -33,7 +33,8 @@ LEXICON_SIZE = 400
 CONTEXT_WORDS = 20
 
 _STEMS = range(3, 11)
-_QUOTED = re.compile(r'"[^"\n]{1,400}"|“[^”\n]{1,400}”|«[^»\n]{1,400}»|„[^“”\n]{1,400}[“”]|^>[^\n]*', re.MULTILINE)
+#: Words between quotation marks of one line, however many, and lines that start with >.
+_QUOTED = re.compile(r'"[^"\n]+"|“[^“”\n]+”|«[^«»\n]+»|„[^„“”\n]+[“”]|^>[^\n]*', re.MULTILINE)
 _EDGES = re.compile(r"^\W+|\W+$")
 
 
@@ -323,5 +324,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without the rows that score ``threshold`` or more."""
+    """``docs`` without the rows that score ``threshold`` or more.
+
+    All columns are kept.  NULL and empty texts hold no matches and stay; rows
+    delivered twice stay or go together."""
     return docs.where(toxicity_score(model) < threshold)
