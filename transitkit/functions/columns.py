@@ -55,6 +55,13 @@ def zero_if_missing(name: str, data_type: DataType, value: int | float = 0) -> C
     return F.coalesce(col, fill).alias(name)
 
 
+def cuts_below(cuts: Column, most: int, value: Column) -> Column:
+    """How many of the sorted values in the array ``cuts``, at most ``most``, are
+    less than ``value``, found by halving steps."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(max(1, most).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step - 1) < value, at + step).otherwise(at))
+
+
 def same_value(left: Column, right: Column) -> Column:
     """NULL-safe equality where NaN equals NaN (Spark's ``<=>``)."""
     return left.eqNullSafe(right)

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitkit.functions.columns import cuts_below
 from transitkit.operators.prefix_sums import totals_below
 from transitkit.session import store
 
@@ -182,10 +183,7 @@ def approx_roc_auc(df: DataFrame, score: str = "raw_margin", by: Sequence[str] =
     shares = [i / bins for i in range(1, bins)]
     cuts = store(rows.groupBy(*by).agg(F.percentile_approx(score, shares, 10_000).alias("_cuts"))
                  .withColumn("_cuts", F.array_distinct("_cuts")), "score_quantiles")
-    # the number of cuts below a score, by halving steps
-    steps = F.array(*[F.lit(1 << i) for i in reversed(range(bins.bit_length()))])
-    below = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
-        F.get("_cuts", at + step - 1) < F.col(score), at + step).otherwise(at))
+    below = cuts_below(F.col("_cuts"), bins, F.col(score))
     binned = (rows.join(cuts, on=by, how="inner").groupBy(*by, below.alias("_bin"))
               .agg(F.sum(_pos(label)).alias("pos"), F.sum(_neg(label)).alias("neg")))
     # a group has at most ``bins`` rows here, so a plain window is enough
