@@ -1,17 +1,21 @@
 """Removal of passages that repeat anywhere in a corpus.
 
-Windows grow by doubling.  At half the window length only anchors are counted:
-in every full window the half window with the smallest hash.  Equal full windows
-have equal anchors, so an anchor that occurs once rules out all windows around
-it.  Only the windows of repeated anchors are extended to twice the length,
-hashed whole and compared, and there the search ends: longer repeats are made
-of those.
+Windows grow by doubling, and each level goes on only with what the one before
+left open:
+
+1. Half windows.  Only anchors are counted: in every full window the half window
+   with the smallest hash.  Equal full windows have equal anchors, so an anchor
+   that occurs once rules out all windows around it.
+2. Runs, the full windows around one repeated anchor, up to three halves long.
+   Of equal runs the first stays, and all windows of the others repeat.
+3. Single full windows, of the runs left whose anchor is in several different
+   ones.  There the search ends: longer repeats are made of those.
 
 Skew: a task settles among its own documents what it can.  Of an anchor that it
-finds twice it passes on a single note that it repeats, and of equal windows
-only the first.  A phrase or passage held by a third of all documents thus meets
-once per slice of 4 MB of text, and windows that share a phrase but differ go to
-different tasks.
+finds twice it passes on a single note that it repeats, and of equal runs and
+windows only the first.  A phrase or passage held by a third of all documents
+thus meets once per slice of 4 MB of text, and windows that share a phrase but
+differ go to different tasks.
 """
 
 from __future__ import annotations
@@ -31,7 +35,7 @@ from transitkit.llm.windows import WordHashes, mixed, window_hashes
 WINDOW = 20
 
 _ANCHORS = "anchor bigint, _id bigint, _tag int, start int, n int"
-_WINDOWS = "window bigint, second bigint, _id bigint, _tag int, start int, n int"
+_RUNS = "one bigint, two bigint, anchor bigint, _id bigint, _tag int, start int, n int"
 _PIECE = 4 << 20
 _BLANK = re.compile(rb"\s")
 
@@ -120,50 +124,66 @@ def _anchor_runs(window: int):
     return _by_slice(one_slice)
 
 
-def _full_windows(window: int):
-    """Documents with their runs of windows to the windows' whole hashes.
+def _hashed_runs(window: int, single: bool):
+    """Documents with runs of windows to one 128-bit hash of each run, or of
+    each window alone if ``single``.
+
+    Of equal ones in a slice the first is sent to be compared; the others start
+    later for sure and get keys of their own and negative ``n``."""
+    half = (window + 1) // 2
 
-    Of equal windows in a slice the first is sent to be compared; the others
-    start later for sure and leave as runs without a hash (``n`` negative)."""
     def one_slice(part: pa.RecordBatch, docs: _Slice) -> pa.RecordBatch | None:
         runs = part.column(part.schema.get_field_index("runs"))
         found = []
         for doc, (row, items) in enumerate(zip(docs.rows, docs.words)):
             start, n = (runs[int(row)].values.field(c).to_numpy() for c in ("start", "n"))
-            at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
-            at.sort()
-            full = window_hashes(items, window)[at]
-            # a second hash from other word hashes: 128 bits in all
-            other = window_hashes(mixed(items, items), window)[at]
-            found.append((full, other, np.full(len(at), doc), at))
+            if single:
+                start = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+                n = np.ones(len(start), dtype=np.int64)
+            order = np.argsort(start)
+            start, n = start[order], n[order]
+            # a run is shorter than two windows, so its first and last window hold all its words
+            ends = [(w[start], w[start + n - 1]) for w in (window_hashes(items, window), window_hashes(mixed(items, items), window))]
+            halves = np.lib.stride_tricks.sliding_window_view(window_hashes(items, half), window - half + 1)
+            found.append((*(mixed(first + n.astype(np.uint64), last) for first, last in ends), halves[start].min(axis=1),
+                          np.full(len(start), doc), start, n))
         if not found:
             return None
-        full, other, doc, at = (np.concatenate(c) for c in zip(*found))
-        order = np.lexsort((other, full))  # stable: equal windows stay by document and place
-        later = np.ones(len(full), dtype=bool)
-        later[order[_starts_of_runs(full[order], other[order])]] = False
-        rows = _starts_of_runs(doc, at - np.arange(len(at)), later, np.where(later, 0, np.arange(len(at))))
-        n = np.diff(np.append(rows, len(full)))
-        spread = np.where(later[rows], mixed(full[rows], at[rows].astype(np.uint64)), full[rows])
-        return _batch(_WINDOWS, spread.view(np.int64), other[rows].view(np.int64), docs.ids[doc[rows]], docs.tags[doc[rows]], at[rows],
-                      np.where(later[rows], -n, n))
+        one, two, anchor, doc, start, n = (np.concatenate(c) for c in zip(*found))
+        order = np.lexsort((two, one))  # stable: equal ones stay by document and place
+        later = np.ones(len(one), dtype=bool)
+        later[order[_starts_of_runs(one[order], two[order])]] = False
+        key = np.where(later, mixed(one, (doc.astype(np.uint64) << np.uint64(32)) | start.astype(np.uint64)), one)
+        return _batch(_RUNS, key.view(np.int64), two.view(np.int64), anchor.view(np.int64), docs.ids[doc], docs.tags[doc], start, np.where(later, -n, n))
     return _by_slice(one_slice)
 
 
+def _compared(docs: DataFrame, runs: DataFrame, window: int, single: bool) -> DataFrame:
+    """``runs`` by hash, with ``later``: whether an equal one starts earlier."""
+    by_document = runs.groupBy(*KEY).agg(F.collect_set(F.struct("start", "n")).alias("runs"))
+    hashed = docs.join(by_document, list(KEY)).select(*KEY, "text", "runs").mapInArrow(_hashed_runs(window, single), _RUNS)
+    place = F.struct("_id", "_tag", "start")
+    first = F.min(place).over(Window.partitionBy("one", "two"))
+    return hashed.withColumn("first", first).select("one", "two", "anchor", *KEY, "start", F.abs("n").alias("n"), ((F.col("n") < 0) | (place > F.col("first"))).alias("later"))
+
+
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``_id, _tag, start, n``: in the document of that key, the ``n`` windows
     from word ``start`` on also start earlier, in a document of smaller id or
     further up in the same one.  ``docs`` comes from :func:`rows.with_key`."""
     if window < 2:
         raise ValueError("a window has two words or more")
+    span = (*KEY, "start", "n")
     anchors = docs.select(*KEY, "text").mapInArrow(_anchor_runs(window), _ANCHORS)
     known = F.sum(F.when(F.col("n") > 0, 1).otherwise(2)).over(Window.partitionBy("anchor"))
-    runs = anchors.withColumn("times", known).where("times > 1 AND n <> 0") \
-        .groupBy(*KEY).agg(F.collect_list(F.struct("start", F.abs("n").alias("n"))).alias("runs"))
-    windows = docs.join(runs, list(KEY)).select(*KEY, "text", "runs").mapInArrow(_full_windows(window), _WINDOWS)
-    place = F.struct("_id", "_tag", "start")
-    first = F.min(place).over(Window.partitionBy("window", "second"))
-    return windows.withColumn("first", first).where((F.col("n") < 0) | (place > F.col("first"))).select(*KEY, "start", F.abs("n").alias("n"))
+    runs = anchors.withColumn("times", known).where("times > 1 AND n <> 0").select(*KEY, "start", F.abs("n").alias("n"))
+    whole = _compared(docs, runs, window, single=False)
+    firsts = whole.where("NOT later")
+    varied = firsts.groupBy("anchor").agg(*[f(c).alias(f"{name}_{c}") for c in ("one", "two") for name, f in (("least", F.min), ("most", F.max))]) \
+        .where("least_one < most_one OR least_two < most_two").select("anchor")
+    windows = _compared(docs, firsts.join(varied, "anchor", "left_semi").select(*span), window, single=True)
+    # naming the anchor keeps the columns of both uses alike, so that the runs are shuffled once
+    return whole.where("later AND anchor IS NOT NULL").select(*span).union(windows.where("later").select(*span))
 
 
 def _without_spans(window: int):
