@@ -34,8 +34,9 @@ from transitkit.llm.windows import WordHashes, mixed, window_hashes
 
 WINDOW = 20
 
-_ANCHORS = "anchor bigint, _id bigint, _tag int, start int, n int"
-_RUNS = "one bigint, two bigint, anchor bigint, _id bigint, _tag int, start int, n int"
+# columns that differ from row to row stand together, which compresses best in a shuffle
+_ANCHORS = "anchor bigint, run bigint, _id bigint, _tag int"
+_RUNS = "one bigint, two bigint, anchor bigint, start int, n int, _id bigint, _tag int"
 _PIECE = 4 << 20
 _BLANK = re.compile(rb"\s")
 
@@ -97,10 +98,11 @@ def _by_slice(one_slice):
 
 
 def _anchor_runs(window: int):
-    """Documents to runs of ``n`` neighbouring windows that share an anchor.
+    """Documents to runs of ``n`` neighbouring windows that share an anchor,
+    ``run`` being ``(start * window + n - 1) * 2``.
 
     An anchor found twice in the slice is repeated for sure: its runs get keys
-    of their own, negative ``n``, and one row of ``n`` 0 tells the other tasks."""
+    of their own and an odd ``run``, and one row of ``run`` -1 tells the other tasks."""
     half = (window + 1) // 2
 
     def one_slice(_: pa.RecordBatch, docs: _Slice) -> pa.RecordBatch | None:
@@ -119,8 +121,8 @@ def _anchor_runs(window: int):
         key = np.where(twice, mixed(anchor, (doc.astype(np.uint64) << np.uint64(32)) | start.astype(np.uint64)), anchor)
         told = values[count > 1]
         none = np.zeros(len(told), dtype=np.int64)
-        return _batch(_ANCHORS, np.append(key, told).view(np.int64), np.append(docs.ids[doc], none), np.append(docs.tags[doc], none),
-                      np.append(start, none), np.append(np.where(twice, -n, n), none))
+        run = (start * window + n - 1) * 2 + twice
+        return _batch(_ANCHORS, np.append(key, told).view(np.int64), np.append(run, none - 1), np.append(docs.ids[doc], none), np.append(docs.tags[doc], none))
     return _by_slice(one_slice)
 
 
@@ -154,7 +156,7 @@ def _hashed_runs(window: int, single: bool):
         later = np.ones(len(one), dtype=bool)
         later[order[_starts_of_runs(one[order], two[order])]] = False
         key = np.where(later, mixed(one, (doc.astype(np.uint64) << np.uint64(32)) | start.astype(np.uint64)), one)
-        return _batch(_RUNS, key.view(np.int64), two.view(np.int64), anchor.view(np.int64), docs.ids[doc], docs.tags[doc], start, np.where(later, -n, n))
+        return _batch(_RUNS, key.view(np.int64), two.view(np.int64), anchor.view(np.int64), start, np.where(later, -n, n), docs.ids[doc], docs.tags[doc])
     return _by_slice(one_slice)
 
 
@@ -175,8 +177,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         raise ValueError("a window has two words or more")
     span = (*KEY, "start", "n")
     anchors = docs.select(*KEY, "text").mapInArrow(_anchor_runs(window), _ANCHORS)
-    known = F.sum(F.when(F.col("n") > 0, 1).otherwise(2)).over(Window.partitionBy("anchor"))
-    runs = anchors.withColumn("times", known).where("times > 1 AND n <> 0").select(*KEY, "start", F.abs("n").alias("n"))
+    known = F.sum(F.when(F.col("run") % 2 == 0, 1).otherwise(2)).over(Window.partitionBy("anchor"))
+    runs = (anchors.withColumn("times", known).where("times > 1 AND run >= 0")
+            .select(*KEY, F.expr(f"int(run div {2 * window})").alias("start"), F.expr(f"int(run div 2 % {window} + 1)").alias("n")))
     whole = _compared(docs, runs, window, single=False)
     firsts = whole.where("NOT later")
     varied = firsts.groupBy("anchor").agg(*[f(c).alias(f"{name}_{c}") for c in ("one", "two") for name, f in (("least", F.min), ("most", F.max))]) \
