@@ -169,3 +169,26 @@ def test_scoring_and_outcome_streams_match_batch(spark, data_root, scratch):
     outcomes = jobs.model_outcomes_stream(stream_parquet(spark, f"{scratch}/sc", scores.schema, glob="*.parquet"),
                                           f"{scratch}/outcomes", f"{scratch}/outcomes_ck")
     assert rows_of(outcomes.collect()) == rows_of(metrics.outcome_counts(scores, ["model_name"]).collect())
+
+
+def test_alerts_after_a_restart_with_late_scores(spark, data_root, scratch):
+    from transitkit.plans.oracles import oracle_queries
+    import duckdb
+
+    names = ("koi_cumulative", "koi_open_scores")
+    whole = {n: spark.read.parquet(f"{data_root}/odd/{n}.parquet") for n in names}
+    deliveries = spark.read.parquet(f"{data_root}/odd/koi_deliveries.parquet")
+
+    def alerts():
+        streams = [stream_parquet(spark, f"{scratch}/{n}", whole[n].schema, glob="*.parquet") for n in names]
+        return jobs.unscored_alerts_stream(*streams, deliveries, f"{scratch}/table", f"{scratch}/checkpoint")
+
+    land(f"{data_root}/odd/koi_cumulative.parquet", f"{scratch}/koi_cumulative", 3, 0, 3)
+    land(f"{data_root}/odd/koi_open_scores.parquet", f"{scratch}/koi_open_scores", 3, 2, 3)
+    early = alerts().count()
+    land(f"{data_root}/odd/koi_open_scores.parquet", f"{scratch}/koi_open_scores", 3, 0, 2)
+    con = duckdb.connect()
+    for n in (*names, "koi_deliveries"):
+        con.execute(f"CREATE VIEW {n} AS SELECT * FROM read_parquet('{data_root}/odd/{n}.parquet')")
+    expected = rows_of(con.execute(oracle_queries()["unscored_candidate_alerts"]).fetchall())
+    assert rows_of(alerts().collect()) == expected and early > len(expected)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,3 +64,32 @@ def keyed_split(df: DataFrame, key: str = KEY, seed: int = SPLIT_SEED, train_rat
         "part": F.when(train, "train").otherwise("test"),
         "inner": F.when(train & fit, "fit").when(train, "validate"),
     })
+
+
+def collinear_groups(df: DataFrame, features: Sequence[str], least: float = 0.9) -> DataFrame:
+    """Features whose correlation, regardless of sign, is ``least`` or more,
+    grouped with all they are linked to directly or through others.
+
+    One row per linked feature: ``feature, feature_group`` (the group's first
+    feature), ``group_size``, and ``partner``, the feature most correlated with it,
+    with their ``correlation``.  Features that hold one value only have no links.
+    Spark computes the correlations; the driver gets one number per pair of columns.
+    """
+    spark, result = df.sparkSession, "feature string, feature_group string, group_size bigint, partner string, correlation double"
+    numbers = df.select(*[F.col(c).cast("double").alias(c) for c in features])
+    moments = numbers.agg(*[f(c).alias(f"{name}_{c}") for c in features for name, f in (("low", F.min), ("high", F.max), ("mean", F.avg), ("sd", F.stddev_pop))]).first()
+    varied = [c for c in features if moments[f"low_{c}"] != moments[f"high_{c}"]]
+    if len(varied) < 2:
+        return spark.createDataFrame([], result)
+    # to one scale first, so that small units don't count as no variation
+    scaled = numbers.select(array_to_vector(F.array(*[(F.col(c) - moments[f"mean_{c}"]) / moments[f"sd_{c}"] for c in varied])).alias("v"))
+    matrix = Correlation.corr(scaled, "v").first()[0].toArray()
+    linked = np.abs(matrix) >= least
+    np.fill_diagonal(linked, True)
+    group = np.arange(len(varied))
+    for _ in varied:  # the first feature's number spreads along the links
+        group = np.where(linked, group, len(varied)).min(axis=1)
+    np.fill_diagonal(matrix, 0)
+    partner = np.abs(matrix).argmax(axis=1)
+    return spark.createDataFrame([(c, varied[group[i]], int((group == group[i]).sum()), varied[partner[i]], float(matrix[i, partner[i]]))
+                                  for i, c in enumerate(varied) if linked[i].sum() > 1], result)

@@ -62,6 +62,13 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     return features.assemble_features(cleaned, features.feature_columns(cleaned, (KEY, LABEL)))
 
 
+def collinear_feature_groups(spark: SparkSession, folder: str, least: float = 0.9) -> DataFrame:
+    """Features that say nearly the same.  An L1 fit keeps any one of a group, so
+    its coefficients should be read by group."""
+    cleaned = cleaned_catalogue(spark, folder)
+    return features.collinear_groups(cleaned, features.feature_columns(cleaned, (KEY, LABEL)), least)
+
+
 def label_index(spark: SparkSession, folder: str) -> DataFrame:
     """The class mapping fitted on all cleaned rows: ``koi_disposition, n_rows, label``."""
     return features.label_index(cleaned_catalogue(spark, folder).select(LABEL), LABEL)

@@ -6,7 +6,8 @@ from __future__ import annotations
 
 def oracle_queries() -> dict[str, str]:
     from transitkit.plans import catalogue, cleaning, evaluation, notes, review, scores, vetting
+    from transitkit.streaming import runs
     found: dict[str, str] = {}
-    for module in (catalogue, notes, evaluation, cleaning, review, scores, vetting):
+    for module in (catalogue, notes, evaluation, cleaning, review, scores, vetting, runs):
         found.update(getattr(module, "REFERENCE_SQL", {}))
     return found

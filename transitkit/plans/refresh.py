@@ -1,6 +1,6 @@
 """Incremental refresh of the cleaned table from newly delivered batches.
 
-The table lives in a folder with three parts:
+The table lives in a folder with these parts:
 
 * ``versions/v=<n>`` -- what batch ``n`` delivered: per candidate its latest
   version's ordering (update time, release date), whether it is settled, and
@@ -8,6 +8,7 @@ The table lives in a folder with three parts:
   version can never come back.
 * ``base/v=<n>``     -- the greatest version per candidate of batches 1 to
   ``n``, written every few batches so that reads stay short.
+* ``changes/v=<n>``  -- on request, what batch ``n`` changed in the cleaned table.
 * ``_ledger``        -- one row per merged batch: its number, its id and the
   base that readers start from.
 
@@ -58,10 +59,32 @@ def versioned_rows(batch: DataFrame, deliveries: DataFrame, columns: Sequence[st
     return cleaning.cleaned_rows(latest, columns, key, label, carry=(*ORDER_COLUMNS, SETTLED_FLAG))
 
 
+def _changed_rows(rows: DataFrame, before: DataFrame | None, batch_id: str, key: str, label: str) -> DataFrame:
+    """The cleaned rows that differ once a batch's versions ``rows`` have joined
+    the versions ``before``."""
+    columns = [c for c in rows.columns if c not in (key, SETTLED_FLAG, *ORDER_COLUMNS)]
+    version = F.struct(*ORDER_COLUMNS, *[c for c in rows.columns if c != key and c not in ORDER_COLUMNS])  # compared as latest_by_key does
+    new = rows.select(key, version.alias("_new"))
+    if before is None:
+        pairs = new.withColumn("_old", F.lit(None).cast(new.schema["_new"].dataType))
+    else:
+        pairs = new.join(before.select(key, version.alias("_old")), key, "left")
+    pairs = pairs.withColumn("_new", F.greatest("_old", "_new"))
+    was, now = (F.coalesce(F.col(f"{v}.{SETTLED_FLAG}"), F.lit(False)) for v in ("_old", "_new"))
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")), F.lit(c)) for c in columns]))
+    change = F.when(now & ~was, "added").when(was & ~now, "removed").when(was & now & (F.size(differing) > 0), "changed")
+    return (pairs.withColumn("change", change).where("change IS NOT NULL")
+            .select(F.lit(batch_id).alias("batch_id"), key, "change", F.when(was, F.col(f"_old.{label}")).alias("old_disposition"),
+                    F.when(now, F.col(f"_new.{label}")).alias("new_disposition"),
+                    F.when(F.col("change") == "changed", differing).alias("changed_columns")))
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: str, deliveries: DataFrame, table: str,
-                columns: Sequence[str], key: str = KEY, label: str = LABEL, base_every: int = 16) -> bool:
+                columns: Sequence[str], key: str = KEY, label: str = LABEL, base_every: int = 16,
+                feed: bool = False) -> bool:
     """Merge one delivered batch into the table at ``table``, writing a new base
-    once ``base_every`` batches have come since the last.
+    once ``base_every`` batches have come since the last.  With ``feed`` the
+    changes to the cleaned table are written, too; see :func:`read_changes`.
 
     Returns False when the ledger already lists ``batch_id``.
     """
@@ -72,6 +95,10 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: str, deliveries
     number = last + 1
     versioned_rows(batch, deliveries, columns, key, label) \
         .write.mode("overwrite").parquet(f"{table}/versions/v={number}")
+    if feed:
+        before = _current(spark, table, last, base, key) if last else None
+        _changed_rows(spark.read.parquet(f"{table}/versions/v={number}"), before, batch_id, key, label) \
+            .write.mode("overwrite").parquet(f"{table}/changes/v={number}")
     if number - base >= base_every:
         _current(spark, table, number, base, key).write.mode("overwrite").parquet(f"{table}/base/v={number}")
         base = number
@@ -92,6 +119,13 @@ def read_cleaned_table(spark: SparkSession, table: str, key: str = KEY, label: s
     return state.where(F.col(SETTLED_FLAG)).select(*[c for c in state.columns if c not in drop])
 
 
+def read_changes(spark: SparkSession, table: str) -> DataFrame:
+    """``batch_id``, key, ``change`` (added, removed or changed), the disposition
+    before and after, and the differing columns of changed rows: what each merged
+    batch did to the cleaned table.  All batches must have been merged with ``feed``."""
+    return spark.read.parquet(*[f"{table}/changes/v={number}" for number, _, _ in _ledger(spark, table)])
+
+
 def refresh_from_batches(spark: SparkSession, batches: Sequence[tuple[str, str]], deliveries: DataFrame,
                          table: str, columns: Sequence[str]) -> DataFrame:
     """Merge ``(batch_id, parquet_path)`` batches in order and return the table."""
