@@ -130,3 +130,12 @@ def test_random_split_job_saves_a_model_that_loads(spark, folder, short_grid, sc
     summary = training.random_split_training_job(spark, folder, scratch).first()
     assert load_model(f"{scratch}/model").stages[-1].getRegParam() == summary.reg_param
     assert 0 <= summary.accuracy <= 1 and summary.n_test > 0
+
+
+def test_lambda_max_does_not_deal_rows_by_class(spark, folder):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large table
+    try:
+        plan = training.lasso_lambda_max(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin [koi_disposition" in plan and "SortMergeJoin [koi_disposition" not in plan

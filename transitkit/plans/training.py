@@ -101,7 +101,8 @@ def lasso_lambda_max(spark: SparkSession, folder: str) -> DataFrame:
     """The smallest penalty that zeroes every coefficient, on the training rows."""
     cleaned = cleaned_catalogue(spark, folder)
     names = features.feature_columns(cleaned, (KEY, LABEL))
-    mapping = features.label_index(cleaned.select(LABEL), LABEL).select(LABEL, F.col("label"))
+    # one row per class, sent to every task: dealt by class, all rows would meet in two
+    mapping = F.broadcast(features.label_index(cleaned.select(LABEL), LABEL).select(LABEL, F.col("label")))
     split = features.keyed_split(cleaned, KEY)
     train = split.where(F.col("part") == "train").join(mapping, on=LABEL, how="inner")
     return modeling.lambda_max(train, names, "label")
