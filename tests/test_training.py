@@ -132,10 +132,13 @@ def test_random_split_job_saves_a_model_that_loads(spark, folder, short_grid, sc
     assert 0 <= summary.accuracy <= 1 and summary.n_test > 0
 
 
-def test_lambda_max_does_not_deal_rows_by_class(spark, folder):
+def test_lambda_max_does_not_deal_rows_by_class(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, float(i % 5), "CONFIRMED" if i % 3 else "FALSE POSITIVE") for i in range(40)],
+                                 "rowid bigint, size double, koi_disposition string")
+    monkeypatch.setattr(training, "cleaned_catalogue", lambda *_: rows)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large table
     try:
-        plan = training.lasso_lambda_max(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        plan = training.lasso_lambda_max(spark, "")._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin [koi_disposition" in plan and "SortMergeJoin [koi_disposition" not in plan
