@@ -1,3 +1,4 @@
+import itertools
 import random
 import zlib
 from collections import defaultdict
@@ -29,6 +30,23 @@ def test_ids_are_those_of_the_library(name):
         assert encoder(text) == exact(library, text), repr(text)
 
 
+def test_words_that_come_once_do_not_drive_out_common_ones():
+    class Noting(TokenIds):
+        merged = []
+
+        def _merge(self, word):
+            self.merged.append(word[1:])
+            return b""
+
+    encoder = Noting(tokenizer_file("byte_bpe_50k.json"), limit=1000)
+    words = ["".join(w) for w in itertools.islice(itertools.product("abcdefghij", repeat=5), 20_500)]
+    common, rare = words[:500], words[500:]
+    for k in range(0, len(rare), 2000):
+        encoder.merged = []
+        encoder(" ".join(["x", *common, *rare[k:k + 2000]]))
+    assert not set(common) & set(encoder.merged) and set(rare[k:]) <= set(encoder.merged)
+
+
 def test_added_tokens_in_a_text_keep_their_ids():
     ids = np.frombuffer(TokenIds(tokenizer_file("byte_bpe_50k.json"))("see <|endoftext|> there"), "<u4")
     assert len(ids) == 4 and ids[2] == 50256

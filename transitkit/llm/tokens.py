@@ -31,17 +31,31 @@ _WORD = re.compile(f"([{_LETTERS}]+)([.,;:!?|]*)")
 
 
 class _Ids(dict):
-    """Ids by piece of text, as little-endian unsigned 32-bit integers."""
+    """Ids by piece of text, as little-endian unsigned 32-bit integers.
+
+    A piece is kept from its second time on, so that the many pieces that come
+    once do not drive out the common ones.  One byte per hash value notes the
+    first time."""
+
+    MARKS = 1 << 22
 
     def __init__(self, find, limit: int):
         super().__init__()
         self.find, self.limit = find, limit
+        self.seen, self.n_seen = bytearray(self.MARKS), 0
 
     def __missing__(self, piece: str) -> bytes:
         ids = self.find(piece)
-        if len(self) >= self.limit:
-            self.clear()
-        self[piece] = ids
+        mark = hash(piece) % self.MARKS
+        if self.seen[mark]:
+            if len(self) >= self.limit:
+                self.clear()
+            self[piece] = ids
+        else:
+            if self.n_seen >= self.MARKS // 2:
+                self.seen, self.n_seen = bytearray(self.MARKS), 0
+            self.seen[mark] = 1
+            self.n_seen += 1
         return ids
 
 
@@ -51,7 +65,7 @@ class TokenIds:
     integers.  Added tokens that ``text`` spells out get their own ids.
     ``limit`` bounds how many words are remembered."""
 
-    def __init__(self, path: str, limit: int = 500_000):
+    def __init__(self, path: str, limit: int = 700_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         added = self.tokenizer.get_added_tokens_decoder().values()
@@ -63,7 +77,6 @@ class TokenIds:
         self.space = self._split(" a")[0].removesuffix(self._split("a")[0])
         self.words = _Ids(self._after_space, limit)       # a word that follows a space or starts with a line end
         self.pieces = _Ids(self._piece, limit // 4)       # any piece, as it is
-        self.merged = _Ids(self._merge, limit // 2)       # a word in the form that the pair merges take
 
     def _split(self, text: str) -> list[str]:
         normal = self.tokenizer.normalizer
@@ -81,8 +94,9 @@ class TokenIds:
     def _after_space(self, piece: str) -> bytes:
         if simple := _WORD.fullmatch(piece):
             word, marks = simple.groups()
-            ids = self.merged[self.space + word.translate(self.letters)]
-            return ids + self.pieces[marks] if marks else ids
+            if marks:
+                return self.words[word] + self.pieces[marks]
+            return self._merge(self.space + word.translate(self.letters))
         if not piece or _SPACE.search(piece, 1) or piece == "\n" or piece[0] != "\n" and _SPACE.match(piece):
             raise ValueError("white space that needs its neighbours")
         return self._piece(piece if piece[0] == "\n" else f" {piece}")
